@@ -25,7 +25,7 @@ def _coerce(src: Column, src_type: T.DataType, name: str, declared: str,
         return src
     if isinstance(target, _INTEGRAL):
         # Through a decimal, so "40.0" reads as 40 while "40.5" and "abc" fail.
-        d = F.try_cast(src, T.DecimalType(38, 6)) if not isinstance(src_type, _INTEGRAL) \
+        d = src.try_cast(T.DecimalType(38, 6)) if not isinstance(src_type, _INTEGRAL) \
             else src.cast(T.DecimalType(38, 0))
         lo, hi = _RANGES[type(target)]
         ok = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(lo)) & (d <= F.lit(hi))
@@ -35,7 +35,7 @@ def _coerce(src: Column, src_type: T.DataType, name: str, declared: str,
         if isinstance(src_type, (T.TimestampNTZType, T.TimestampType)):
             return F.date_format(src, "yyyy-MM-dd HH:mm:ss")
         return src.cast(target)
-    casted = F.try_cast(src, target)
+    casted = src.try_cast(target)
     return F.when(src.isNull() | casted.isNotNull(), casted) \
         .otherwise(_fail(name, declared, src).cast(target))
 

@@ -252,5 +252,22 @@ def stored_tables(spark: SparkSession, raw_dir: str,
     return {n: store.read(n) for n in names}
 
 
+def output_store(spark: SparkSession, raw_dir: str) -> TableStore:
+    """Where jobs over ``raw_dir`` publish their outputs (new table versions,
+    reject tables, snapshots), beside the stored tables of its load."""
+    store, _ = store_for(spark, raw_dir)
+    return TableStore(spark, f"{store.root}/outputs")
+
+
+def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
+    """A raw table outside the load spec (Parquet, else headered CSV)."""
+    base = f"{raw_dir.rstrip('/')}/{name}"
+    fs = TableStore(spark, raw_dir).fs
+    if fs.exists(base + ".parquet"):
+        return spark.read.parquet(base + ".parquet")
+    from mercato.sources.csv import read_csv
+    return read_csv(spark, base + ".csv")
+
+
 def report_json(report: DataFrame) -> str:
     return json.dumps([r.asDict() for r in report.collect()])
