@@ -107,21 +107,39 @@ def prepare(spec: TableSpec, raw: DataFrame) -> DataFrame:
     return conform(df, spec)
 
 
+def _same_rows(cols: list[str], left: DataFrame, right: DataFrame):
+    cond = None
+    for c in cols:
+        e = left[c].eqNullSafe(right[c])
+        cond = e if cond is None else cond & e
+    return cond
+
+
 def classify(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame],
-             policy: str | None = None) -> DataFrame:
+             policy: str | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Distinct rows of ``rows`` with ``_copies``, ``_reason`` (NULL when the
     row is stored) and ``_nullified``.
 
     ``parents`` holds the stored rows of every parent table of this run.
+    With ``existing`` (rows already stored), rows equal to a stored row are
+    dropped and keys already stored count as taken.
     """
     cols = spec.column_names
     pk = spec.primary_key
     distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    if existing is not None:
+        old = existing.select(*cols)
+        distinct = distinct.join(old, _same_rows(cols, distinct, old), "left_anti")
     if pk:
         key_ok = all_not_null(pk)
         keyed = distinct.where(key_ok)
         versions = keyed.groupBy(*pk).agg(F.count(F.lit(1)).alias("_versions"))
-        keyed = (keyed.join(versions, pk, "inner")
+        keyed = keyed.join(versions, pk, "inner")
+        if existing is not None:
+            keyed = flag_matches(keyed, existing, pk, pk, "_taken")
+            keyed = keyed.withColumn("_versions", F.when(F.col("_taken"), F.lit(2))
+                                     .otherwise(F.col("_versions"))).drop("_taken")
+        keyed = (keyed
                  .withColumn("_reason", F.when(F.col("_versions") > 1, F.lit("primary_key")))
                  .drop("_versions"))
         # Rows with a NULL key part skip the key shuffle: they are rejected.
@@ -163,9 +181,16 @@ class Staged:
 
 
 def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame],
-          path: str, policy: str | None = None) -> Staged:
-    """Classify one table and write stored and rejected rows in one pass."""
-    classified = classify(spec, prepare(spec, raw), parents, policy)
+          path: str, policy: str | None = None, existing: DataFrame | None = None,
+          recheck: DataFrame | None = None) -> Staged:
+    """Classify one table and write stored and rejected rows in one pass.
+
+    ``recheck`` rows (earlier rejects) are classified again with the input.
+    """
+    rows = prepare(spec, raw)
+    if recheck is not None:
+        rows = rows.unionByName(recheck.select(*spec.column_names))
+    classified = classify(spec, rows, parents, policy, existing)
     obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
     stored = F.col("_reason").isNull()
     observed = classified.observe(
@@ -227,6 +252,57 @@ def load_tables(spark: SparkSession, raw: dict[str, DataFrame], store: TableStor
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
+def append_tables(spark: SparkSession, batch: dict[str, DataFrame], store: TableStore,
+                  batch_id: str, specs: list[TableSpec] = MARKETPLACE,
+                  policy: str | None = None) -> DataFrame:
+    """Append a later batch to the tables already published in ``store``.
+
+    ``batch`` holds the new raw rows of some tables; the others stay as
+    stored. Rows equal to a stored row are skipped, keys already stored count
+    as taken, and foreign keys match stored parents as well as parents of this
+    batch. Earlier rejects are checked again with the batch, so a row whose
+    parent arrives later is stored then, and the reject table is replaced by
+    the rows still rejected. Tables whose input is reduced before loading
+    (the location points) cannot be appended to.
+
+    Returns (table_name, rows_stored, rows_rejected) after the append.
+    """
+    ordered = load_order(specs)
+    staging = f"{store.root}/_staging/append-{batch_id}-{uuid.uuid4().hex[:12]}"
+    parents: dict[str, DataFrame] = {}
+    staged: list[tuple[TableSpec, Staged]] = []
+    for spec in ordered:
+        stored_now = store.read(spec.name)
+        if spec.name not in batch:
+            parents[spec.name] = stored_now
+            continue
+        if spec.clean_locations:
+            raise ValueError(f"table {spec.name} is rebuilt from all its points; reload it")
+        rejects = reject_table(spec.name)
+        previous = store.read(rejects) if store.exists(rejects) else None
+        st = stage(spark, spec, batch[spec.name], parents, f"{staging}/{spec.name}", policy,
+                   existing=stored_now, recheck=previous)
+        parents[spec.name] = stored_now.unionByName(
+            spark.read.schema(spec.schema).parquet(st.stored_path))
+        staged.append((spec, st))
+    for spec, st in staged:
+        rejects = reject_table(spec.name)
+        if st.rejected_path or store.exists(rejects):
+            store.commit(rejects, "replace", [st.rejected_path] if st.rejected_path else [],
+                         spec.schema, {"batch": batch_id})
+        store.commit(spec.name, "append", [st.stored_path], spec.schema, {"batch": batch_id})
+    return table_sizes(spark, store, [s.name for s, _ in staged])
+
+
+def table_sizes(spark: SparkSession, store: TableStore, names: list[str]) -> DataFrame:
+    """(table_name, rows_stored, rows_rejected) of published tables."""
+    rows = []
+    for n in names:
+        r = reject_table(n)
+        rows.append((n, store.read(n).count(), store.read(r).count() if store.exists(r) else 0))
+    return spark.createDataFrame(rows, "table_name string, rows_stored bigint, rows_rejected bigint")
+
+
 def store_for(spark: SparkSession, raw_dir: str, specs: list[TableSpec] = MARKETPLACE
               ) -> tuple[TableStore, str]:
     """The store that holds the load of ``raw_dir``, under the shared work folder."""

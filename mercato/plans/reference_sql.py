@@ -95,3 +95,31 @@ def report_sql(name: str) -> str:
 def available_reports() -> list[str]:
     d = resources.files("mercato.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in d.iterdir() if p.name.endswith(".sql"))
+
+
+def _input_name(spec: TableSpec) -> str:
+    return "clean_geolocation" if spec.clean_locations else (spec.input or spec.name)
+
+
+def load_report_sql(specs: list[TableSpec] = MARKETPLACE) -> str:
+    """Per table: input rows, stored rows, rejected rows and nullified keys."""
+    parts = []
+    for s in load_order(specs):
+        nullable = [f.columns[0] for f in s.foreign_keys] if s.on_orphan == "nullify" else []
+        nulled = " + ".join(
+            f"((SELECT count({c}) FROM k_{s.name}) - (SELECT count({c}) FROM s_{s.name}))"
+            for c in nullable) or "0"
+        parts.append(
+            f"SELECT '{s.name}' AS table_name, (SELECT count(*) FROM {_input_name(s)}) AS rows_read, "
+            f"(SELECT count(*) FROM s_{s.name}) AS rows_loaded, "
+            f"(SELECT count(*) FROM d_{s.name}) - (SELECT count(*) FROM s_{s.name}) AS rows_rejected, "
+            f"CAST({nulled} AS BIGINT) AS keys_nullified")
+    return stored_tables_sql(specs) + "\nUNION ALL\n".join(parts)
+
+
+def table_sizes_sql(names: list[str], specs: list[TableSpec] = MARKETPLACE) -> str:
+    """Per table: rows stored and rows rejected by one whole load."""
+    parts = [f"SELECT '{n}' AS table_name, (SELECT count(*) FROM s_{n}) AS rows_stored, "
+             f"(SELECT count(*) FROM d_{n}) - (SELECT count(*) FROM s_{n}) AS rows_rejected"
+             for n in names]
+    return stored_tables_sql(specs) + "\nUNION ALL\n".join(parts)
