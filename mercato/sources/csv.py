@@ -29,17 +29,26 @@ def read_csv(spark: SparkSession, path: str | list[str], sep: str = ",",
 
     ``multiline`` allows line breaks inside quoted fields; such files are read
     whole by one task each, so large inputs should come as many files.
+    Records are split at LF so that a CR LF inside a quoted value is kept as
+    written; the CR of a CR LF record end is removed from the last field.
     """
     reader = (spark.read.option("header", True).option("sep", sep)
               .option("quote", '"').option("escape", '"')
               .option("multiLine", multiline).option("mode", "FAILFAST")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("inferSchema", False).option("encoding", "UTF-8"))
+              .option("inferSchema", False).option("encoding", "UTF-8")
+              .option("lineSep", "\n"))
     df = reader.csv(path)
     tokens = NULL_TOKENS + [t for t in (extra_na or []) if t not in NULL_TOKENS]
-    renamed = {c: c.lstrip(_BOM) for c in df.columns}
-    return df.select(*[F.when(F.col(f"`{c}`").isin(tokens), F.lit(None).cast("string"))
-                       .otherwise(F.col(f"`{c}`")).alias(renamed[c]) for c in df.columns])
+    renamed = {c: c.lstrip(_BOM).rstrip("\r") for c in df.columns}
+    last = df.columns[-1]
+
+    def value(c: str):
+        v = F.col(f"`{c}`")
+        return F.regexp_replace(v, "\r$", "") if c == last else v
+
+    return df.select(*[F.when(value(c).isin(tokens), F.lit(None).cast("string"))
+                       .otherwise(value(c)).alias(renamed[c]) for c in df.columns])
 
 
 def read_csv_table(spark: SparkSession, path: str | list[str], spec: TableSpec,
