@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
+# Row counts known for DataFrame objects, such as published tables whose
+# count was recorded when they were written.
+_KNOWN_ROWS: dict[int, tuple[DataFrame, int]] = {}
+
+
+def remember_rows(df: DataFrame, n: int) -> DataFrame:
+    """Record that ``df`` holds ``n`` rows, for later size checks."""
+    _KNOWN_ROWS[id(df)] = (df, n)
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    hit = _KNOWN_ROWS.get(id(df))
+    return hit[1] if hit is not None and hit[0] is df else None
+
+
 def all_not_null(cols: list[str]):
     """True when none of ``cols`` is NULL."""
     cond = None
@@ -19,20 +35,23 @@ def all_not_null(cols: list[str]):
     return cond
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               known_rows: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it is proven to hold at most ``max_rows`` rows.
 
-    The check counts the rows, so pass an already written (or cheaply
-    counted) table. Beyond the bound the frame is returned unchanged and the
-    optimizer plans a shuffled join.
+    ``known_rows`` is an upper bound already known (say, counted when the
+    table was written); without it the rows are counted, so pass an already
+    written or cheaply counted table. Beyond the bound the frame is returned
+    unchanged and the optimizer plans a shuffled join, whose skewed keys
+    adaptive execution splits.
     """
-    n = df.limit(max_rows + 1).count()
+    n = known_rows if known_rows is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def flag_matches(child: DataFrame, parent: DataFrame, child_cols: list[str],
-                 parent_cols: list[str], flag: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS
-                 ) -> DataFrame:
+                 parent_cols: list[str], flag: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+                 parent_rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: the child's key tuple equals some parent key tuple.
 
     A NULL in any child key part never matches (plain ``=``, not NULL-safe).
@@ -43,7 +62,7 @@ def flag_matches(child: DataFrame, parent: DataFrame, child_cols: list[str],
             .where(all_not_null(tmp))
             .distinct()
             .withColumn(flag, F.lit(True)))
-    keys = small_side(keys, broadcast_max_rows)
+    keys = small_side(keys, broadcast_max_rows, parent_rows)
     cond = None
     for c, t in zip(child_cols, tmp):
         e = child[c] == keys[t]

@@ -26,6 +26,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,7 +35,7 @@ from pyspark.sql import types as T
 
 from mercato.operators.cleaning import clean_locations
 from mercato.operators.conform import conform
-from mercato.operators.joins import all_not_null, flag_matches
+from mercato.operators.joins import all_not_null, flag_matches, remember_rows
 from mercato.session import work_dir
 from mercato.store import TableStore
 from mercato.tables import MARKETPLACE, TableSpec, load_order
@@ -54,18 +55,27 @@ def reject_table(name: str) -> str:
 
 
 # ---------------------------------------------------------------- inputs ---
-def input_paths(spark: SparkSession, raw_dir: str, spec: TableSpec) -> tuple[str, str]:
+_SUFFIXES = ((".parquet", "parquet"), (".csv", "csv"), (".csv.gz", "csv"))
+
+
+def _entries(spark: SparkSession, raw_dir: str) -> dict[str, tuple[str, str, int, int, bool]]:
+    return {e[0]: e for e in TableStore(spark, raw_dir).fs.list_status(raw_dir)}
+
+
+def input_paths(spark: SparkSession, raw_dir: str, spec: TableSpec,
+                entries: dict | None = None) -> tuple[str, str]:
     """(format, path) of a table's raw input in ``raw_dir``."""
-    store = TableStore(spark, raw_dir)
-    base = f"{raw_dir.rstrip('/')}/{spec.input or spec.name}"
-    for fmt, suffix in (("parquet", ".parquet"), ("csv", ".csv"), ("csv", ".csv.gz")):
-        if store.fs.exists(base + suffix):
-            return fmt, base + suffix
+    entries = entries if entries is not None else _entries(spark, raw_dir)
+    base = spec.input or spec.name
+    for suffix, fmt in _SUFFIXES:
+        if base + suffix in entries:
+            return fmt, entries[base + suffix][1]
     raise FileNotFoundError(f"no input for table {spec.name} in {raw_dir}")
 
 
-def read_input(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
-    fmt, path = input_paths(spark, raw_dir, spec)
+def read_input(spark: SparkSession, raw_dir: str, spec: TableSpec,
+               entries: dict | None = None) -> DataFrame:
+    fmt, path = input_paths(spark, raw_dir, spec, entries)
     if fmt == "parquet":
         return spark.read.parquet(path)
     from mercato.sources.csv import read_csv
@@ -74,7 +84,8 @@ def read_input(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
 
 def read_inputs(spark: SparkSession, raw_dir: str,
                 specs: list[TableSpec] = MARKETPLACE) -> dict[str, DataFrame]:
-    return {s.name: read_input(spark, raw_dir, s) for s in specs}
+    entries = _entries(spark, raw_dir)
+    return {s.name: read_input(spark, raw_dir, s, entries) for s in specs}
 
 
 def inputs_fingerprint(spark: SparkSession, raw_dir: str,
@@ -82,10 +93,13 @@ def inputs_fingerprint(spark: SparkSession, raw_dir: str,
     """A digest of the input files (names, sizes, modification times) and the
     specs, identifying one load of one input."""
     fs = TableStore(spark, raw_dir).fs
+    entries = _entries(spark, raw_dir)
     h = hashlib.sha1()
     for s in specs:
-        _, path = input_paths(spark, raw_dir, s)
-        for f in fs.list_files(path):
+        _, path = input_paths(spark, raw_dir, s, entries)
+        e = entries[path.rsplit("/", 1)[-1]]
+        files = fs.list_files(path) if e[4] else [(e[1], e[2], e[3])]
+        for f in files:
             h.update(repr(f).encode())
         h.update(repr((s.name, [(c.name, c.declared) for c in s.columns], s.primary_key,
                        s.foreign_keys, s.composite_key, s.on_orphan)).encode())
@@ -116,11 +130,13 @@ def _same_rows(cols: list[str], left: DataFrame, right: DataFrame):
 
 
 def classify(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame],
-             policy: str | None = None, existing: DataFrame | None = None) -> DataFrame:
+             policy: str | None = None, existing: DataFrame | None = None,
+             parent_rows: dict[str, int] | None = None) -> DataFrame:
     """Distinct rows of ``rows`` with ``_copies``, ``_reason`` (NULL when the
     row is stored) and ``_nullified``.
 
-    ``parents`` holds the stored rows of every parent table of this run.
+    ``parents`` holds the stored rows of every parent table of this run and
+    ``parent_rows`` their row counts where known (they decide broadcasts).
     With ``existing`` (rows already stored), rows equal to a stored row are
     dropped and keys already stored count as taken.
     """
@@ -151,7 +167,8 @@ def classify(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame],
     on_orphan = policy or spec.on_orphan
     for i, fk in enumerate(spec.foreign_keys):
         flag = f"_fk{i}"
-        out = flag_matches(out, parents[fk.parent], list(fk.columns), list(fk.parent_columns), flag)
+        out = flag_matches(out, parents[fk.parent], list(fk.columns), list(fk.parent_columns), flag,
+                           parent_rows=(parent_rows or {}).get(fk.parent))
         if on_orphan == "nullify":
             lost = F.col(flag) == F.lit(False)
             for c in fk.columns:
@@ -165,7 +182,8 @@ def classify(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame],
         out = out.drop(flag)
     if spec.composite_key is not None:
         fk = spec.composite_key
-        out = flag_matches(out, parents[fk.parent], list(fk.columns), list(fk.parent_columns), "_ck")
+        out = flag_matches(out, parents[fk.parent], list(fk.columns), list(fk.parent_columns), "_ck",
+                           parent_rows=(parent_rows or {}).get(fk.parent))
         out = out.withColumn("_reason", F.coalesce(
             F.col("_reason"), F.when(~F.col("_ck"), F.lit("foreign_key:" + ",".join(fk.columns))))
         ).drop("_ck")
@@ -182,7 +200,7 @@ class Staged:
 
 def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[str, DataFrame],
           path: str, policy: str | None = None, existing: DataFrame | None = None,
-          recheck: DataFrame | None = None) -> Staged:
+          recheck: DataFrame | None = None, parent_rows: dict[str, int] | None = None) -> Staged:
     """Classify one table and write stored and rejected rows in one pass.
 
     ``recheck`` rows (earlier rejects) are classified again with the input.
@@ -190,7 +208,7 @@ def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[st
     rows = prepare(spec, raw)
     if recheck is not None:
         rows = rows.unionByName(recheck.select(*spec.column_names))
-    classified = classify(spec, rows, parents, policy, existing)
+    classified = classify(spec, rows, parents, policy, existing, parent_rows)
     obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
     stored = F.col("_reason").isNull()
     observed = classified.observe(
@@ -224,20 +242,36 @@ def load_tables(spark: SparkSession, raw: dict[str, DataFrame], store: TableStor
     ordered = load_order(specs)
     staging = f"{store.root}/_staging/{load_id}-{uuid.uuid4().hex[:12]}"
     parents: dict[str, DataFrame] = {}
+    rows: dict[str, int] = {}
     done: dict[str, dict] = {}
-    staged: list[tuple[TableSpec, Staged]] = []
-    for spec in ordered:
-        info = store.latest_info(spec.name)
-        if info and info.get("load_id") == load_id:
-            parents[spec.name] = store.read(spec.name)
-            done[spec.name] = info["stats"]
-            continue
-        st = stage(spark, spec, raw[spec.name], parents, f"{staging}/{spec.name}", policy)
-        parents[spec.name] = spark.read.schema(spec.schema).parquet(st.stored_path)
-        staged.append((spec, st))
+    staged: dict[str, Staged] = {}
+    for level in dependency_levels(ordered):
+        todo = []
+        for spec in level:
+            info = store.latest_info(spec.name)
+            if info and info.get("load_id") == load_id:
+                parents[spec.name] = store.read(spec.name)
+                done[spec.name] = info["stats"]
+                rows[spec.name] = info["stats"]["rows_loaded"]
+            else:
+                todo.append(spec)
+
+        def run(spec: TableSpec) -> Staged:
+            return stage(spark, spec, raw[spec.name], parents, f"{staging}/{spec.name}", policy,
+                         parent_rows=rows)
+
+        # Tables of one level do not depend on each other: stage them as
+        # concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=max(1, len(todo))) as pool:
+            results = list(pool.map(run, todo))
+        for spec, st in zip(todo, results):
+            parents[spec.name] = spark.read.schema(spec.schema).parquet(st.stored_path)
+            rows[spec.name] = st.stats["rows_loaded"]
+            staged[spec.name] = st
+    staged_list = [(s, staged[s.name]) for s in ordered if s.name in staged]
     # Every table validated: publish, parents first; a table's commit comes
     # after its reject table's, so a published table is always complete.
-    for spec, st in staged:
+    for spec, st in staged_list:
         rejects = reject_table(spec.name)
         if st.rejected_path:
             store.commit(rejects, "replace", [st.rejected_path], spec.schema,
@@ -303,6 +337,18 @@ def table_sizes(spark: SparkSession, store: TableStore, names: list[str]) -> Dat
     return spark.createDataFrame(rows, "table_name string, rows_stored bigint, rows_rejected bigint")
 
 
+def dependency_levels(ordered: list[TableSpec]) -> list[list[TableSpec]]:
+    """Group parent-first ordered tables into levels; a table's parents all
+    lie in earlier levels."""
+    level: dict[str, int] = {}
+    for s in ordered:
+        level[s.name] = 1 + max((level[p] for p in s.parents if p != s.name), default=-1)
+    out: list[list[TableSpec]] = [[] for _ in range(max(level.values(), default=-1) + 1)]
+    for s in ordered:
+        out[level[s.name]].append(s)
+    return out
+
+
 def store_for(spark: SparkSession, raw_dir: str, specs: list[TableSpec] = MARKETPLACE
               ) -> tuple[TableStore, str]:
     """The store that holds the load of ``raw_dir``, under the shared work folder."""
@@ -318,14 +364,30 @@ def load_dataset(spark: SparkSession, raw_dir: str, store: TableStore | None = N
                        load_id, specs, policy)
 
 
+# Opened stored tables per (session, store folder): a load never changes once
+# published, so its DataFrames can be reused by every later job.
+_OPENED: dict[tuple[int, str], dict[str, DataFrame]] = {}
+
+
 def stored_tables(spark: SparkSession, raw_dir: str,
                   specs: list[TableSpec] = MARKETPLACE) -> dict[str, DataFrame]:
     """The stored tables of ``raw_dir``'s load, loading it first if needed."""
     store, load_id = store_for(spark, raw_dir, specs)
+    key = (id(spark), store.root)
+    if key in _OPENED:
+        return dict(_OPENED[key])
     names = [s.name for s in specs]
     if not all((store.latest_info(n) or {}).get("load_id") == load_id for n in names):
         load_tables(spark, read_inputs(spark, raw_dir, specs), store, load_id, specs)
-    return {n: store.read(n) for n in names}
+    opened = {}
+    for n in names:
+        df = store.read(n)
+        stats = (store.latest_info(n) or {}).get("stats") or {}
+        if "rows_loaded" in stats:
+            remember_rows(df, int(stats["rows_loaded"]))
+        opened[n] = df
+    _OPENED[key] = opened
+    return dict(opened)
 
 
 def output_store(spark: SparkSession, raw_dir: str) -> TableStore:

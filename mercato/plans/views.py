@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import month_end, seconds_between
 from mercato.functions.geo import haversine_km
-from mercato.operators.joins import small_side
+from mercato.operators.joins import known_rows, small_side
 
 Tables = dict  # stored table name -> DataFrame
 
@@ -40,7 +40,8 @@ def zip_places(t: Tables) -> DataFrame:
     places = (geo.join(states, geo["geolocation_state"] == states["abbreviation"], "left")
               .select("geolocation_zip_code_prefix", "geolocation_state", "region",
                       "geolocation_lat", "geolocation_lng"))
-    return small_side(places)
+    # A left join on the states' key: never more rows than the zip table.
+    return small_side(places, known_rows=known_rows(geo))
 
 
 def _places_for(t: Tables, prefix: str, cols: dict[str, str]) -> DataFrame:
@@ -72,7 +73,7 @@ def item_details(t: Tables) -> DataFrame:
         t["sellers"].select("seller_id", "seller_zip_code_prefix")
         .join(_places_for(t, "seller", {"geolocation_lat": "seller_lat",
                                         "geolocation_lng": "seller_lng"}),
-              "seller_zip_code_prefix", "left"))
+              "seller_zip_code_prefix", "left"), known_rows=known_rows(t["sellers"]))
     products = t["products"].select("product_id", "product_category_name")
     items = t["order_items"].select(*ITEM_COLUMNS)
     out = (items.join(products, "product_id", "left")
@@ -224,7 +225,8 @@ def regional_flows(t: Tables) -> DataFrame:
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(cplaces, "customer_zip_code_prefix", "left"))
     sellers = small_side(t["sellers"].select("seller_id", "seller_zip_code_prefix")
-                         .join(splaces, "seller_zip_code_prefix", "left"))
+                         .join(splaces, "seller_zip_code_prefix", "left"),
+                         known_rows=known_rows(t["sellers"]))
     orders = (live_orders(t).select("order_id", "customer_id", "order_status",
                                     "order_purchase_timestamp")
               .join(customers, "customer_id", "left"))

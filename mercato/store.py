@@ -66,6 +66,16 @@ class _FileSystem:
             out.append((s.getPath().toString(), int(s.getLen()), int(s.getModificationTime())))
         return sorted(out)
 
+    def list_status(self, path: str) -> list[tuple[str, str, int, int, bool]]:
+        """(name, path, size, modification time, is folder) of a folder's entries."""
+        p = self._path(path)
+        fs = self._fs(p)
+        if not fs.exists(p):
+            return []
+        return [(st.getPath().getName(), st.getPath().toString(), int(st.getLen()),
+                 int(st.getModificationTime()), bool(st.isDirectory()))
+                for st in fs.listStatus(p)]
+
     def create_new(self, path: str, text: str) -> bool:
         """Create a file that must not exist yet; False if it already does."""
         p = self._path(path)
