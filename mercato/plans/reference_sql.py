@@ -83,13 +83,18 @@ def _body(name: str) -> str:
     return re.sub(r"\{\{(\w+)\}\}", lambda m: "(" + _body(m.group(1)).rstrip() + ")", body)
 
 
+def with_stored(body: str) -> str:
+    """``body`` preceded by the stored-table expressions, merging its own
+    ``WITH`` clause into theirs."""
+    text = body.lstrip()
+    if text[:4].upper() == "WITH":
+        return stored_tables_sql().rstrip() + ",\n" + text[4:]
+    return stored_tables_sql() + text
+
+
 def report_sql(name: str) -> str:
     """The full reference query of report ``name``."""
-    body = _body(name)
-    if body.lstrip().upper().startswith("WITH"):
-        body = ",\n" + body.lstrip()[4:]
-        return stored_tables_sql().rstrip() + body
-    return stored_tables_sql() + body
+    return with_stored(_body(name))
 
 
 def available_reports() -> list[str]:
