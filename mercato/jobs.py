@@ -268,3 +268,26 @@ approx_lead_time_quantiles = _insight("approx_lead_time_quantiles")
 approx_top_sellers = _insight("heavy_sellers")
 stratified_order_sample = _insight("stratified_order_sample")
 review_linked_order_groups = _insight("review_linked_order_groups")
+
+
+# --------------------------------------------------------------- models ---
+def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Train the late-delivery model on orders before the cut, save it, and
+    score the later delivered orders."""
+    from mercato.plans import models as M
+    from mercato.plans.loader import output_store
+    t = stored_tables(spark, raw_dir)
+    model = M.train_late_delivery(t)
+    model.write().save(output_store(spark, raw_dir).new_data_path("late_delivery_model"))
+    return M.score_late_delivery(model, t)
+
+
+def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Train the review-score model on reviews of orders before the cut,
+    save it, and score the later reviews."""
+    from mercato.plans import models as M
+    from mercato.plans.loader import output_store
+    t = stored_tables(spark, raw_dir)
+    model = M.train_review_score(t)
+    model.save(output_store(spark, raw_dir).new_data_path("review_score_model"))
+    return M.score_review_score(model, t)

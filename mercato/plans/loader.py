@@ -29,7 +29,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -209,19 +209,22 @@ def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[st
     if recheck is not None:
         rows = rows.unionByName(recheck.select(*spec.column_names))
     classified = classify(spec, rows, parents, policy, existing, parent_rows)
-    obs = Observation(f"load_{spec.name}_{uuid.uuid4().hex[:8]}")
     stored = F.col("_reason").isNull()
-    observed = classified.observe(
-        obs,
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_read"),
-        F.count(F.when(stored, 1)).alias("rows_loaded"),
-        F.count(F.when(~stored, 1)).alias("rows_rejected"),
-        F.count(F.when(stored & F.col("_nullified"), 1)).alias("keys_nullified"))
-    (observed
-     .select(*spec.column_names,
+    # The staged files carry two bookkeeping columns (input copies and the
+    # nullified flag); the published schema leaves them out.
+    (classified
+     .select(*spec.column_names, F.col("_copies").cast("bigint").alias("_copies"),
+             (stored & F.col("_nullified")).alias("_nullified"),
              F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias(OUTCOME))
      .write.partitionBy(OUTCOME).parquet(path))
-    stats = {k: int(v) for k, v in obs.get.items()}
+    counts = {r[OUTCOME]: r for r in spark.read.parquet(path).groupBy(OUTCOME).agg(
+        F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("_nullified"), 1)).alias("nullified")).collect()}
+    st, rj = counts.get("stored"), counts.get("rejected")
+    stats = {"rows_read": int((st.copies if st else 0) + (rj.copies if rj else 0)),
+             "rows_loaded": int(st.rows if st else 0),
+             "rows_rejected": int(rj.rows if rj else 0),
+             "keys_nullified": int(st.nullified if st else 0)}
     fs = TableStore(spark, path).fs
     stored_path = f"{path}/{OUTCOME}=stored"
     rejected_path = f"{path}/{OUTCOME}=rejected"
