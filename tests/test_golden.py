@@ -112,3 +112,17 @@ def test_reload_is_a_no_op(spark, loaded):
     before = {s.name: len(store.commits(s.name)) for s in MARKETPLACE}
     load_tables(spark, raw_tables(spark), store, "golden")
     assert before == {s.name: len(store.commits(s.name)) for s in MARKETPLACE}
+
+
+def test_views_register_and_drop_with_dependants(spark, loaded):
+    from mercato.plans.catalog import REGION_VIEWS, ViewCatalog, register_dashboard_views
+    _, _, t = loaded
+    names = register_dashboard_views(spark, t, V.customer_first_order(t))
+    names = register_dashboard_views(spark, t, V.customer_first_order(t))  # rerun replaces
+    assert len(names) == 13
+    assert spark.table("question1_southeast").count() == 2
+    assert round(spark.sql("SELECT distance(0.0, 0.0, 0.0, 1.0) AS m").first().m, 3) == 111194.927
+    ViewCatalog(spark).drop("question1_join")
+    left = {v.name for v in spark.catalog.listTables() if v.isTemporary}
+    assert "question1_join" not in left and not (set(REGION_VIEWS) & left)
+    assert "items_info" in left
