@@ -47,20 +47,25 @@ def clean_locations(points: DataFrame, seq: str = "seq") -> DataFrame:
     each time), the most frequent folded city and the most frequent raw state,
     chosen independently, ties to the value seen first.
 
-    Points are first reduced to one row per (zip, folded city, state) with
-    counts, coordinate sums and the earliest ``seq``; all three results are
-    computed from that much smaller table, so the raw points shuffle once.
+    Points are first reduced, with a partial aggregation, to one row per
+    (zip, raw city, state) holding counts, coordinate sums and the earliest
+    ``seq``; the city is folded on that much smaller table rather than per
+    point. The table is checkpointed to the shared folder and the means and
+    both modes are computed from it, so the raw points are read and shuffled
+    once.
     """
-    pts = (points.where(F.col(ZIP).isNotNull())
-           .select(ZIP, "geolocation_lat", "geolocation_lng", "geolocation_state", seq,
-                   fold_name("geolocation_city").alias("__city")))
-    spellings = (pts.groupBy(ZIP, "__city", "geolocation_state")
+    from mercato.session import work_dir
+    work_dir(points.sparkSession)
+    spellings = (points.where(F.col(ZIP).isNotNull())
+                 .groupBy(ZIP, "geolocation_city", "geolocation_state")
                  .agg(F.count(F.lit(1)).alias("__n"),
                       F.min(seq).alias("__first"),
                       F.sum("geolocation_lat").alias("__sum_lat"),
                       F.count("geolocation_lat").alias("__n_lat"),
                       F.sum("geolocation_lng").alias("__sum_lng"),
-                      F.count("geolocation_lng").alias("__n_lng")))
+                      F.count("geolocation_lng").alias("__n_lng"))
+                 .withColumn("__city", fold_name("geolocation_city"))
+                 .checkpoint())
     means = (spellings.groupBy(ZIP)
              .agg((F.sum("__sum_lat") / F.sum("__n_lat")).alias("geolocation_lat"),
                   (F.sum("__sum_lng") / F.sum("__n_lng")).alias("geolocation_lng")))

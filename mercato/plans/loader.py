@@ -217,7 +217,10 @@ def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[st
              (stored & F.col("_nullified")).alias("_nullified"),
              F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias(OUTCOME))
      .write.partitionBy(OUTCOME).parquet(path))
-    counts = {r[OUTCOME]: r for r in spark.read.parquet(path).groupBy(OUTCOME).agg(
+    written = T.StructType(spec.schema.fields + [
+        T.StructField("_copies", T.LongType()), T.StructField("_nullified", T.BooleanType()),
+        T.StructField(OUTCOME, T.StringType())])
+    counts = {r[OUTCOME]: r for r in spark.read.schema(written).parquet(path).groupBy(OUTCOME).agg(
         F.sum("_copies").alias("copies"), F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("_nullified"), 1)).alias("nullified")).collect()}
     st, rj = counts.get("stored"), counts.get("rejected")
