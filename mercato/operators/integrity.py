@@ -94,7 +94,7 @@ def fk_violations(child: DataFrame, child_table: str, column: str, parent: DataF
     aggregation), then anti-joined to the distinct parent keys."""
     counts = (child.where(F.col(column).isNotNull())
               .groupBy(column).agg(F.count(F.lit(1)).alias("n_rows")))
-    flagged = flag_matches(counts, parent, [column], [parent_column], "__match")
+    flagged = flag_matches(counts, parent, [column], [parent_column], "__match", check_size=False)
     return (flagged.where(~F.col("__match"))
             .select(F.lit(child_table).alias("child_table"),
                     F.lit(column).alias("child_column"),

@@ -51,18 +51,21 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
 def flag_matches(child: DataFrame, parent: DataFrame, child_cols: list[str],
                  parent_cols: list[str], flag: str, broadcast_max_rows: int = BROADCAST_MAX_ROWS,
-                 parent_rows: int | None = None) -> DataFrame:
+                 parent_rows: int | None = None, check_size: bool = True) -> DataFrame:
     """Add boolean ``flag``: the child's key tuple equals some parent key tuple.
 
     A NULL in any child key part never matches (plain ``=``, not NULL-safe).
     Parent keys are de-duplicated first, so the join never multiplies child rows.
+    With ``check_size`` off, no broadcast is forced and adaptive execution
+    chooses the join from the measured sizes of both sides at run time.
     """
     tmp = [f"__k{i}_{flag}" for i in range(len(child_cols))]
     keys = (parent.select(*[F.col(p).alias(t) for p, t in zip(parent_cols, tmp)])
             .where(all_not_null(tmp))
             .distinct()
             .withColumn(flag, F.lit(True)))
-    keys = small_side(keys, broadcast_max_rows, parent_rows)
+    if check_size:
+        keys = small_side(keys, broadcast_max_rows, parent_rows)
     cond = None
     for c, t in zip(child_cols, tmp):
         e = child[c] == keys[t]

@@ -19,19 +19,19 @@ from mercato.store import TableStore
 from mercato.streaming.sinks import KeyedResult, append_batch, run_available
 
 # ------------------------------------------------------------ locations ---
-SPELLING_KEYS = [ZIP, "__city", "geolocation_state"]
+SPELLING_KEYS = [ZIP, "geolocation_city", "geolocation_state"]
 
 
 def clean_locations_stream(points: DataFrame, store: TableStore, checkpoint: str) -> None:
     """Keep one clean row per zip prefix current as raw points stream in.
 
-    Spark aggregates points per (zip, folded city, state) in its state store:
+    Spark aggregates points per (zip, raw city, state) in its state store:
     counts, coordinate sums and the earliest ``seq``. Each micro-batch
     records the changed spellings, then recomputes the means and modes of the
-    zip prefixes it touched from their spellings and records those rows.
+    zip prefixes it touched from their spellings (folding each spelling, not
+    each point) and records those rows.
     """
     spellings = (points.where(F.col(ZIP).isNotNull())
-                 .withColumn("__city", fold_name("geolocation_city"))
                  .groupBy(*SPELLING_KEYS)
                  .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"),
                       F.sum("geolocation_lat").alias("sum_lat"),
@@ -44,7 +44,8 @@ def clean_locations_stream(points: DataFrame, store: TableStore, checkpoint: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         spell_table.apply(batch, batch_id)
         touched = batch.select(ZIP).distinct()
-        sp = spell_table.read().join(touched, ZIP, "left_semi")
+        sp = (spell_table.read().join(touched, ZIP, "left_semi")
+              .withColumn("__city", fold_name("geolocation_city")))
         means = sp.groupBy(ZIP).agg(
             (F.sum("sum_lat") / F.sum("n_lat")).alias("geolocation_lat"),
             (F.sum("sum_lng") / F.sum("n_lng")).alias("geolocation_lng"))
