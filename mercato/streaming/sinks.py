@@ -29,11 +29,20 @@ class KeyedResult:
     latest value of every key, a partial aggregation over the change rows.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: list[str]):
+    def __init__(self, store: TableStore, name: str, keys: list[str], compact_every: int = 50):
         self.store, self.name, self.keys = store, name, keys
+        self.compact_every = compact_every
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         append_batch(self.store, self.name, updates.withColumn(BATCH, F.lit(batch_id)), batch_id)
+        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Replace the change rows by one row per key, in one commit, so reads
+        stay proportional to the number of keys."""
+        latest = self.read().withColumn(BATCH, F.lit(batch_id))
+        self.store.write(self.name, latest, "replace", {"batch_id": batch_id, "compacted": True})
 
     def read(self) -> DataFrame:
         changes = self.store.read(self.name)

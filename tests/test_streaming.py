@@ -29,3 +29,15 @@ def test_daily_scores_count_late_rows_and_repeats_once(spark, tmp_path):
     got = {r.review_date.day: (r.n_reviews, r.mean_score, r.n_low)
            for r in S.read_review_scores_daily(store).collect()}
     assert got == {1: (2, 3.5, 1), 2: (1, 1.0, 1)}
+
+
+def test_keyed_result_compaction_keeps_latest_values(spark, tmp_path):
+    from mercato.streaming.sinks import KeyedResult
+    store = TableStore(spark, str(tmp_path / "kr"))
+    kr = KeyedResult(store, "r", ["k"], compact_every=2)
+    kr.apply(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), 0)
+    kr.apply(spark.createDataFrame([(1, "c")], "k int, v string"), 1)   # compacts
+    kr.apply(spark.createDataFrame([(2, "d")], "k int, v string"), 2)
+    kr.apply(spark.createDataFrame([(2, "zzz")], "k int, v string"), 2)  # a replayed batch
+    assert sorted(tuple(r) for r in kr.read().collect()) == [(1, "c"), (2, "d")]
+    assert store.commits("r")[2].op == "replace"
