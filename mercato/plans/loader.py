@@ -114,9 +114,11 @@ def prepare(spec: TableSpec, raw: DataFrame) -> DataFrame:
         df = clean_locations(df)
     if spec.explode_on:
         from mercato.operators.cleaning import explode_list
-        # Every source column must be present, as the list is split before
-        # the columns are selected.
-        df = df.na.drop("any")
+        if spec.explode_as and spec.explode_as != spec.explode_on:
+            # Splitting into a new column keeps only rows complete in every
+            # source column, undeclared ones included.
+            df = df.na.drop("any")
+        # A NULL list gives no row.
         df = explode_list(df, spec.explode_on, spec.explode_as)
     return conform(df, spec)
 

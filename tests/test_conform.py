@@ -51,3 +51,26 @@ def test_declared_types():
     assert parse_type("x", "VARCHAR 50").width == 50
     with pytest.raises(ValueError):
         parse_type("x", "MONEY")
+
+
+def test_loader_explodes_lists_into_rows(spark, tmp_path):
+    from mercato.plans.loader import load_tables
+    from mercato.store import TableStore
+    specs = load_specs("""
+tables:
+  - name: bundles
+    columns:
+      bundle: VARCHAR 5
+      product: VARCHAR 5
+    primary_key: [bundle, product]
+    explode_on: products
+    explode_as: product
+""")
+    # Invented bundles: one with a padded element, one NULL list, one NULL extra column.
+    raw = spark.createDataFrame([("b1", "p1,p2, p3", "x"), ("b2", None, "y"), ("b3", "p1", None)],
+                                "bundle string, products string, note string")
+    store = TableStore(spark, str(tmp_path / "s"))
+    report = load_tables(spark, {"bundles": raw}, store, "x", specs).first()
+    rows = sorted(tuple(r) for r in store.read("bundles").collect())
+    assert rows == [("b1", " p3"), ("b1", "p1"), ("b1", "p2")]
+    assert report.rows_loaded == 3
