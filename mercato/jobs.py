@@ -9,10 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators.cleaning import clean_locations, dedupe_keep_first, fold_city_names
+from mercato.plans import categories as C
+from mercato.plans import insights
+from mercato.plans import models as M
 from mercato.plans import reports as R
 from mercato.plans import views as V
+from mercato.plans.catalog import register_dashboard_views, snapshot, view_row_counts
+from mercato.plans.checks import (all_fk_violations, all_pk_violations, nullify_customer_zips,
+                                  quarantine_customer_places, quarantine_items, string_widths)
+from mercato.plans.checks import row_counts as counts
 from mercato.plans.loader import load_dataset as _load_dataset
-from mercato.plans.loader import stored_tables
+from mercato.plans.loader import output_store, read_inputs, read_table, stored_tables
+from mercato.sources.csv import read_csv_table, write_csv
+from mercato.sources.json import write_json_lines
+from mercato.tables import SPECS
 
 
 def _on_stored(fn):
@@ -64,8 +75,6 @@ listing_quality_by_category = _on_stored(R.listing_quality_by_category)
 def customer_first_order(spark: SparkSession, raw_dir: str, refresh: bool = False) -> DataFrame:
     """First approved order per person, kept as a stored snapshot that only
     changes on ``refresh``."""
-    from mercato.plans.catalog import snapshot
-    from mercato.plans.loader import output_store
     t = stored_tables(spark, raw_dir)
     return snapshot(output_store(spark, raw_dir), "customer_first_order",
                     lambda: V.customer_first_order(t), refresh)
@@ -74,7 +83,6 @@ def customer_first_order(spark: SparkSession, raw_dir: str, refresh: bool = Fals
 def register_analytics_views(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Register the dashboard views and the distance function for SQL users
     and return each view's row count."""
-    from mercato.plans.catalog import register_dashboard_views, view_row_counts
     t = stored_tables(spark, raw_dir)
     names = register_dashboard_views(spark, t, customer_first_order(spark, raw_dir))
     return view_row_counts(spark, names)
@@ -82,19 +90,16 @@ def register_analytics_views(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- categories ---
 def _raw(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    from mercato.plans.loader import read_table
     return read_table(spark, raw_dir, name)
 
 
 def list_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Categories with an English label, sorted by it."""
-    from mercato.plans import categories as C
     return C.list_categories(_raw(spark, raw_dir, "product_category_name_translation"))
 
 
 def category_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The category records named by the label update requests."""
-    from mercato.plans import categories as C
     return C.lookup(_raw(spark, raw_dir, "product_category_name_translation"),
                     _raw(spark, raw_dir, "category_updates"))
 
@@ -102,8 +107,6 @@ def category_lookup(spark: SparkSession, raw_dir: str) -> DataFrame:
 def update_category_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Apply the requested French labels; publish the new category table and
     the rejected requests."""
-    from mercato.plans import categories as C
-    from mercato.plans.loader import output_store
     store = output_store(spark, raw_dir)
     new, rejected = C.apply_label_updates(
         _raw(spark, raw_dir, "product_category_name_translation"),
@@ -116,8 +119,6 @@ def update_category_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
 def fill_missing_translations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Translate missing French labels with the glossary; publish the new
     version of the category table."""
-    from mercato.plans import categories as C
-    from mercato.plans.loader import output_store
     store = output_store(spark, raw_dir)
     new = C.fill_missing_translations(_raw(spark, raw_dir, "product_category_name_translation"),
                                       _raw(spark, raw_dir, "translation_glossary"))
@@ -127,9 +128,6 @@ def fill_missing_translations(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def json_export_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each category record as a JSON object, also written as JSON lines."""
-    from mercato.plans import categories as C
-    from mercato.plans.loader import output_store
-    from mercato.sources.json import write_json_lines
     cats = _raw(spark, raw_dir, "product_category_name_translation")
     path = output_store(spark, raw_dir).new_data_path("categories_json")
     write_json_lines(C.with_french(cats), path)
@@ -138,34 +136,28 @@ def json_export_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def untranslated_categories(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Categories in use that lack an English label."""
-    from mercato.plans import categories as C
     return C.untranslated_categories(_raw(spark, raw_dir, "products"),
                                      _raw(spark, raw_dir, "product_category_name_translation"))
 
 
 # ---------------------------------------------------------- raw checks ----
 def _inputs(spark: SparkSession, raw_dir: str) -> dict:
-    from mercato.plans.loader import read_inputs
     return read_inputs(spark, raw_dir)
 
 
 def pk_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """NULL or repeated primary-key values of every raw keyed table."""
-    from mercato.plans.checks import all_pk_violations
     return all_pk_violations(_inputs(spark, raw_dir))
 
 
 def fk_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Foreign-key values of raw child tables with no raw parent."""
-    from mercato.plans.checks import all_fk_violations
     return all_fk_violations(_inputs(spark, raw_dir))
 
 
 def fk_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw items split by whether their order, product and seller exist;
     accepted rows and rejects are published as tables."""
-    from mercato.plans.checks import quarantine_items
-    from mercato.plans.loader import output_store
     store = output_store(spark, raw_dir)
     checked = quarantine_items(_inputs(spark, raw_dir))
     path = store.new_data_path("order_items_checked")
@@ -182,16 +174,12 @@ def fk_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fk_nullify(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw customers with unknown zip prefixes set to NULL."""
-    from mercato.plans.checks import nullify_customer_zips
     return nullify_customer_zips(_inputs(spark, raw_dir))
 
 
 def fk_composite_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Customers whose (zip, state) does not match their zip's clean location
     are flagged and published as a reject table."""
-    from mercato.operators.cleaning import clean_locations
-    from mercato.plans.checks import quarantine_customer_places
-    from mercato.plans.loader import output_store
     raw = _inputs(spark, raw_dir)
     flagged = quarantine_customer_places(raw["customers"], clean_locations(raw["geolocation"]))
     store = output_store(spark, raw_dir)
@@ -205,24 +193,17 @@ def fk_composite_quarantine(spark: SparkSession, raw_dir: str) -> DataFrame:
 def clean_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One clean row per zip prefix, written as headered CSV beside the
     other outputs (the raw input is never touched)."""
-    from mercato.operators.cleaning import clean_locations
-    from mercato.plans.loader import output_store
-    from mercato.sources.csv import write_csv
-    from mercato.tables import SPECS
     store = output_store(spark, raw_dir)
     path = store.new_data_path("geolocation_clean_csv")
     write_csv(clean_locations(_raw(spark, raw_dir, "geolocation")), path)
     spec = SPECS["geolocation"]
     cols = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
             "geolocation_city", "geolocation_state"]
-    from mercato.sources.csv import read_csv_table
     return read_csv_table(spark, path, spec, multiline=False).select(*cols)
 
 
 def dedupe_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """First raw point per (zip, city, state) spelling, written to a new table."""
-    from mercato.operators.cleaning import dedupe_keep_first
-    from mercato.plans.loader import output_store
     store = output_store(spark, raw_dir)
     raw = _raw(spark, raw_dir, "geolocation")
     store.write("geolocation_deduplicated", dedupe_keep_first(
@@ -232,7 +213,6 @@ def dedupe_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def normalize_city_names(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every raw customer and seller city spelling with its folded form."""
-    from mercato.operators.cleaning import fold_city_names
     return fold_city_names(_raw(spark, raw_dir, "customers"), _raw(spark, raw_dir, "sellers"))
 
 
@@ -243,21 +223,18 @@ RAW_TABLES = ["geolocation", "brazil_states", "customers", "sellers", "products"
 
 def row_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rows of every raw table."""
-    from mercato.plans.checks import row_counts as counts
     names = RAW_TABLES + ["category_updates", "translation_glossary"]
     return counts({n: _raw(spark, raw_dir, n) for n in names}, names)
 
 
 def profile_string_widths(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Largest UTF-8 byte width of every text column of every raw table."""
-    from mercato.plans.checks import string_widths
     return string_widths({n: _raw(spark, raw_dir, n) for n in RAW_TABLES}, RAW_TABLES)
 
 
 # ------------------------------------------------------------- insights ---
 def _insight(name: str):
     def job(spark: SparkSession, raw_dir: str) -> DataFrame:
-        from mercato.plans import insights
         return getattr(insights, name)(stored_tables(spark, raw_dir))
     job.__name__ = name
     return job
@@ -274,8 +251,6 @@ review_linked_order_groups = _insight("review_linked_order_groups")
 def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Train the late-delivery model on orders before the cut, save it, and
     score the later delivered orders."""
-    from mercato.plans import models as M
-    from mercato.plans.loader import output_store
     t = stored_tables(spark, raw_dir)
     model = M.train_late_delivery(t)
     model.write().save(output_store(spark, raw_dir).new_data_path("late_delivery_model"))
@@ -285,8 +260,6 @@ def late_delivery_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Train the review-score model on reviews of orders before the cut,
     save it, and score the later reviews."""
-    from mercato.plans import models as M
-    from mercato.plans.loader import output_store
     t = stored_tables(spark, raw_dir)
     model = M.train_review_score(t)
     model.save(output_store(spark, raw_dir).new_data_path("review_score_model"))

@@ -15,7 +15,7 @@ Tables = dict
 
 def _orders_with_state(t: Tables, live_only: bool) -> DataFrame:
     orders = V.live_orders(t) if live_only else t["market_orders"]
-    states = V._places_for(t, "customer", {"geolocation_state": "geolocation_state"})
+    states = V.places_for(t, "customer", {"geolocation_state": "geolocation_state"})
     customers = (t["customers"].select("customer_id", "customer_unique_id",
                                        "customer_zip_code_prefix")
                  .join(states, "customer_zip_code_prefix", "left"))

@@ -31,10 +31,10 @@ def _cut():
 
 def purchase_features(t: Tables) -> DataFrame:
     """One row per stored order: what is known when it is placed."""
-    cplaces = V._places_for(t, "customer", {"geolocation_state": "customer_state",
+    cplaces = V.places_for(t, "customer", {"geolocation_state": "customer_state",
                                             "region": "customer_region",
                                             "geolocation_lat": "c_lat", "geolocation_lng": "c_lng"})
-    splaces = V._places_for(t, "seller", {"geolocation_state": "seller_state",
+    splaces = V.places_for(t, "seller", {"geolocation_state": "seller_state",
                                           "region": "seller_region",
                                           "geolocation_lat": "s_lat", "geolocation_lng": "s_lng"})
     items = (t["order_items"].join(t["sellers"].select("seller_id", "seller_zip_code_prefix"),

@@ -57,7 +57,7 @@ def drop_incomplete(spark: SparkSession, raw_dir: str) -> DataFrame:
 def left_join_chain(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Orders enriched through customer, zip and state, unmatched kept."""
     t = _t(spark, raw_dir)
-    places = V._places_for(t, "customer", {"geolocation_state": "state", "region": "region"})
+    places = V.places_for(t, "customer", {"geolocation_state": "state", "region": "region"})
     return (t["market_orders"].select("order_id", "customer_id")
             .join(t["customers"].select("customer_id", "customer_zip_code_prefix"),
                   "customer_id", "left")

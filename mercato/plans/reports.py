@@ -218,7 +218,7 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
 def customer_value_by_state(t: Tables) -> DataFrame:
     """People, orders, revenue and spend per person per customer state."""
     spend = t["order_items"].groupBy("order_id").agg(F.sum("price").alias("spend"))
-    states = V._places_for(t, "customer", {"geolocation_state": "geolocation_state"})
+    states = V.places_for(t, "customer", {"geolocation_state": "geolocation_state"})
     o = (person_orders(t).join(states, "customer_zip_code_prefix", "left")
          .join(spend, "order_id", "left"))
     out = (o.groupBy("geolocation_state")

@@ -44,7 +44,7 @@ def zip_places(t: Tables) -> DataFrame:
     return small_side(places, known_rows=known_rows(geo))
 
 
-def _places_for(t: Tables, prefix: str, cols: dict[str, str]) -> DataFrame:
+def places_for(t: Tables, prefix: str, cols: dict[str, str]) -> DataFrame:
     """``zip_places`` with the zip column and chosen columns renamed for one party."""
     p = zip_places(t)
     return p.select(F.col("geolocation_zip_code_prefix").alias(f"{prefix}_zip_code_prefix"),
@@ -62,7 +62,7 @@ def item_details(t: Tables) -> DataFrame:
     """Every stored item with category, both parties' zip and coordinates,
     the distance between them in km and the order's mean review score."""
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
-                 .join(_places_for(t, "customer", {"geolocation_lat": "customer_lat",
+                 .join(places_for(t, "customer", {"geolocation_lat": "customer_lat",
                                                    "geolocation_lng": "customer_lng"}),
                        "customer_zip_code_prefix", "left"))
     orders = (t["market_orders"].select("order_id", "customer_id")
@@ -71,7 +71,7 @@ def item_details(t: Tables) -> DataFrame:
               .drop("customer_id"))
     sellers = small_side(
         t["sellers"].select("seller_id", "seller_zip_code_prefix")
-        .join(_places_for(t, "seller", {"geolocation_lat": "seller_lat",
+        .join(places_for(t, "seller", {"geolocation_lat": "seller_lat",
                                         "geolocation_lng": "seller_lng"}),
               "seller_zip_code_prefix", "left"), known_rows=known_rows(t["sellers"]))
     products = t["products"].select("product_id", "product_category_name")
@@ -142,7 +142,7 @@ def order_lead_times(t: Tables) -> DataFrame:
     state of the customer's zip."""
     first_review = (t["order_reviews"].groupBy("order_id")
                     .agg(F.min("review_creation_date").alias("first_review")))
-    states = _places_for(t, "customer", {"geolocation_state": "geolocation_state"})
+    states = places_for(t, "customer", {"geolocation_state": "geolocation_state"})
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(states, "customer_zip_code_prefix", "left"))
     o = (t["market_orders"].join(customers, "customer_id", "left")
@@ -167,7 +167,7 @@ def live_orders(t: Tables) -> DataFrame:
 def regional_sales(t: Tables) -> DataFrame:
     """Items of live orders with category, the customer's zip, state and
     region, and the last day of the purchase month."""
-    places = _places_for(t, "customer", {"geolocation_state": "abbreviation", "region": "region"})
+    places = places_for(t, "customer", {"geolocation_state": "abbreviation", "region": "region"})
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(places, "customer_zip_code_prefix", "left"))
     orders = (live_orders(t).select("order_id", "customer_id", "order_status",
@@ -218,9 +218,9 @@ def top_products_for_region(t: Tables, region: str = "Southeast", k: int = 10) -
 def regional_flows(t: Tables) -> DataFrame:
     """Items of live orders with both parties' state and region and whether
     the sale stays within one region ('intra'; unknown regions are 'inter')."""
-    cplaces = _places_for(t, "customer", {"geolocation_state": "customer_state",
+    cplaces = places_for(t, "customer", {"geolocation_state": "customer_state",
                                           "region": "customer_region"})
-    splaces = _places_for(t, "seller", {"geolocation_state": "seller_state",
+    splaces = places_for(t, "seller", {"geolocation_state": "seller_state",
                                         "region": "seller_region"})
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(cplaces, "customer_zip_code_prefix", "left"))

@@ -119,7 +119,7 @@ def daily_regional_revenue_stream(items: DataFrame, t: dict, store: TableStore,
     """Daily item revenue per customer region from streamed items joined to
     the fixed stored orders. No watermark: a row arriving months late still
     updates its day."""
-    places = V._places_for(t, "customer", {"region": "region"})
+    places = V.places_for(t, "customer", {"region": "region"})
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(places, "customer_zip_code_prefix", "left"))
     orders = (V.live_orders(t).select("order_id", "customer_id",
