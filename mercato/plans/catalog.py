@@ -13,7 +13,7 @@ from mercato.plans import views as V
 from mercato.store import TableStore
 
 # Per session: view name -> names of the views defined on it.
-_DEPENDENTS: dict[int, dict[str, set[str]]] = {}
+_DEPENDENTS: dict[tuple[str, int], dict[str, set[str]]] = {}
 
 
 class ViewCatalog:
@@ -22,7 +22,7 @@ class ViewCatalog:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self.deps = _DEPENDENTS.setdefault(id(spark), {})
+        self.deps = _DEPENDENTS.setdefault((spark.sparkContext.applicationId, id(spark)), {})
 
     def register(self, name: str, df: DataFrame, depends_on: tuple[str, ...] = ()) -> None:
         df.createOrReplaceTempView(name)

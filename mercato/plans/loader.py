@@ -374,14 +374,14 @@ def load_dataset(spark: SparkSession, raw_dir: str, store: TableStore | None = N
 
 # Opened stored tables per (session, store folder): a load never changes once
 # published, so its DataFrames can be reused by every later job.
-_OPENED: dict[tuple[int, str], dict[str, DataFrame]] = {}
+_OPENED: dict[tuple[str, int, str], dict[str, DataFrame]] = {}
 
 
 def stored_tables(spark: SparkSession, raw_dir: str,
                   specs: list[TableSpec] = MARKETPLACE) -> dict[str, DataFrame]:
     """The stored tables of ``raw_dir``'s load, loading it first if needed."""
     store, load_id = store_for(spark, raw_dir, specs)
-    key = (id(spark), store.root)
+    key = (spark.sparkContext.applicationId, id(spark), store.root)
     if key in _OPENED:
         return dict(_OPENED[key])
     names = [s.name for s in specs]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import month_end, month_start, seconds_between
+from mercato.operators.joins import known_rows, small_side
 from mercato.plans import views as V
 
 Tables = dict
@@ -38,8 +39,10 @@ def category_revenue_english(t: Tables) -> DataFrame:
     by_cat = (V.regional_sales(t).groupBy("product_category_name")
               .agg(_n().alias("n_items"), F.count_distinct("order_id").alias("n_orders"),
                    F.sum("price").alias("revenue")))
-    labels = F.broadcast(t["product_category_name_translation"].select(
-        "product_category_name", F.col("product_category_name_english").alias("category_english")))
+    cats = t["product_category_name_translation"]
+    labels = small_side(cats.select("product_category_name",
+                                    F.col("product_category_name_english").alias("category_english")),
+                        known_rows=known_rows(cats))
     return (by_cat.join(labels, "product_category_name", "left")
             .select("product_category_name", "category_english", "n_items", "n_orders", "revenue")
             .orderBy(F.desc("revenue"), F.asc_nulls_last("product_category_name")))

@@ -35,7 +35,8 @@ def zip_places(t: Tables) -> DataFrame:
 
     Bounded by the number of 5-digit prefixes, checked before broadcasting.
     """
-    states = F.broadcast(t["brazil_states"].select("abbreviation", "region"))
+    states = small_side(t["brazil_states"].select("abbreviation", "region"),
+                        known_rows=known_rows(t["brazil_states"]))
     geo = t["geolocation"]
     places = (geo.join(states, geo["geolocation_state"] == states["abbreviation"], "left")
               .select("geolocation_zip_code_prefix", "geolocation_state", "region",
