@@ -128,3 +128,25 @@ def table_sizes_sql(names: list[str], specs: list[TableSpec] = MARKETPLACE) -> s
              f"(SELECT count(*) FROM d_{n}) - (SELECT count(*) FROM s_{n}) AS rows_rejected"
              for n in names]
     return stored_tables_sql(specs) + "\nUNION ALL\n".join(parts)
+
+
+# Dashboard view names and the report each one shows.
+VIEW_REPORTS = [("items_info", "item_details"), ("order_info", "order_summary"),
+                ("customer_unique_spending", "customer_spending"),
+                ("customer_first_order", "customer_first_order"), ("time_order", "order_lead_times"),
+                ("question1_join", "regional_sales")]
+REGION_VIEW_NAMES = [("question1_center_west", "Center West"), ("question1_north", "North"),
+                     ("question1_northeast", "Northeast"), ("question1_southeast", "Southeast"),
+                     ("question1_south", "South")]
+
+
+def view_counts_sql() -> str:
+    """(view_name, n_rows) of the registered dashboard views."""
+    parts = [f"SELECT '{v}' AS view_name, (SELECT count(*) FROM ({_body(r).rstrip()})) AS n_rows"
+             for v, r in VIEW_REPORTS]
+    top = _body("top_products_by_region").rstrip()
+    parts += [f"SELECT '{v}', (SELECT count(*) FROM ({top}) WHERE region = '{reg}')"
+              for v, reg in REGION_VIEW_NAMES]
+    parts += [f"SELECT 'question6_join', (SELECT count(*) FROM ({_body('regional_flows').rstrip()}))",
+              f"SELECT 'quality', (SELECT count(*) FROM ({_body('listing_quality').rstrip()}))"]
+    return with_stored("\nUNION ALL\n".join(parts))
