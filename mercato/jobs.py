@@ -20,7 +20,8 @@ from mercato.plans.checks import (all_fk_violations, all_pk_violations, nullify_
                                   quarantine_customer_places, quarantine_items, string_widths)
 from mercato.plans.checks import row_counts as counts
 from mercato.plans.loader import load_dataset as _load_dataset
-from mercato.plans.loader import output_store, read_inputs, read_table, stored_tables
+from mercato.plans.loader import (output_store, read_inputs, read_table, snapshot_store,
+                                  stored_tables)
 from mercato.sources.csv import read_csv_table, write_csv
 from mercato.sources.json import write_json_lines
 from mercato.tables import SPECS
@@ -75,9 +76,9 @@ listing_quality_by_category = _on_stored(R.listing_quality_by_category)
 def customer_first_order(spark: SparkSession, raw_dir: str, refresh: bool = False) -> DataFrame:
     """First approved order per person, kept as a stored snapshot that only
     changes on ``refresh``."""
-    t = stored_tables(spark, raw_dir)
-    return snapshot(output_store(spark, raw_dir), "customer_first_order",
-                    lambda: V.customer_first_order(t), refresh)
+    store = snapshot_store(spark, raw_dir)
+    return snapshot(store, "customer_first_order",
+                    lambda: V.customer_first_order(stored_tables(spark, raw_dir)), refresh)
 
 
 def register_analytics_views(spark: SparkSession, raw_dir: str) -> DataFrame:

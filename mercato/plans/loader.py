@@ -405,6 +405,14 @@ def output_store(spark: SparkSession, raw_dir: str) -> TableStore:
     return TableStore(spark, f"{store.root}/outputs")
 
 
+def snapshot_store(spark: SparkSession, raw_dir: str) -> TableStore:
+    """Where snapshots of results over ``raw_dir`` live. Unlike loads, it is
+    keyed by the input folder, not by its content, so a snapshot stays as it
+    was when the input files change until it is explicitly refreshed."""
+    key = hashlib.sha1(raw_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, f"{work_dir(spark)}/marketplace/snapshots/{key}")
+
+
 def read_table(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
     """A raw table outside the load spec (Parquet, else headered CSV)."""
     base = f"{raw_dir.rstrip('/')}/{name}"

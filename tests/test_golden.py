@@ -1,5 +1,6 @@
 """The loader and every dashboard view on the hand-made marketplace."""
 
+import os
 from datetime import date, datetime as dt
 
 import pytest
@@ -126,3 +127,20 @@ def test_views_register_and_drop_with_dependants(spark, loaded):
     left = {v.name for v in spark.catalog.listTables() if v.isTemporary}
     assert "question1_join" not in left and not (set(REGION_VIEWS) & left)
     assert "items_info" in left
+
+
+def test_snapshot_changes_only_on_refresh(spark, tmp_path):
+    import shutil
+    from mercato import jobs
+    # A private copy of the smallest tables whose orders file is then replaced.
+    src = tmp_path / "raw"
+    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), src)
+    first = sorted(map(tuple, jobs.customer_first_order(spark, str(src)).collect()), key=str)
+    orders = spark.read.parquet(str(src / "market_orders.parquet"))
+    orders.limit(orders.count() // 2).write.parquet(str(tmp_path / "half"))
+    (src / "market_orders.parquet").unlink()
+    shutil.move(str(tmp_path / "half"), str(src / "market_orders.parquet"))
+    kept = sorted(map(tuple, jobs.customer_first_order(spark, str(src)).collect()), key=str)
+    assert kept == first
+    fresh = jobs.customer_first_order(spark, str(src), refresh=True).count()
+    assert fresh < len(first)
