@@ -23,7 +23,24 @@ def month_start(ts) -> Column:
 def seconds_between(end, start) -> Column:
     """Signed whole seconds from ``start`` to ``end``; NULL if either is NULL.
 
-    On zone-less timestamps the difference is wall-clock time, so a daylight
-    saving change never shifts it by an hour.
+    Computed from the calendar-day difference and the time of day of each
+    side, which never consult the session time zone, so a daylight saving
+    change cannot shift the result by an hour. Fractions truncate toward zero.
     """
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    e, s = _col(end), _col(start)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    diff = days * F.lit(86_400_000_000) + _micros_of_day(e) - _micros_of_day(s)
+    whole = F.when(diff >= 0, F.floor(diff / F.lit(1_000_000))) \
+        .otherwise(-F.floor(-diff / F.lit(1_000_000)))
+    return whole.cast("long")
+
+
+def _micros_of_day(c: Column) -> Column:
+    hm = (F.hour(c) * 3600 + F.minute(c) * 60).cast("long") * F.lit(1_000_000)
+    return hm + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+
+
+def ntz_text(c) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less timestamp, without consulting
+    the session time zone."""
+    return F.substring(_col(c).cast("string"), 1, 19)

@@ -32,7 +32,9 @@ def _coerce(src: Column, src_type: T.DataType, name: str, declared: str,
         return F.when(src.isNull(), F.lit(None).cast(target)) \
             .when(ok, d.cast(target)).otherwise(_fail(name, declared, src).cast(target))
     if isinstance(target, T.StringType):
-        if isinstance(src_type, (T.TimestampNTZType, T.TimestampType)):
+        if isinstance(src_type, T.TimestampNTZType):
+            return F.substring(src.cast("string"), 1, 19)
+        if isinstance(src_type, T.TimestampType):
             return F.date_format(src, "yyyy-MM-dd HH:mm:ss")
         return src.cast(target)
     casted = src.try_cast(target)
