@@ -1,10 +1,10 @@
-"""Connected components of a bipartite link table, by label propagation.
+"""Connected components by alternating star contraction.
 
-Every node starts labelled with itself; each round, a link takes the smallest
-label of its nodes and each node the smallest label of its links. Rounds are
-joins and partial aggregations, so a link shared by very many nodes never
-gathers them in one task. The loop stops when no label changes, and each
-round's labels are checkpointed to the shared folder so lineage stays short.
+Every node points to the smallest node it knows of. A large-star step moves a node's larger
+neighbours to its smallest neighbour, a small-star step its smaller ones. A chain of n links settles
+in a number of rounds near the logarithm of n. Rounds are joins and partial aggregations, so a node
+with very many links never gathers them in one task, and each round's links are checkpointed to the
+shared folder, which keeps lineage short.
 """
 
 from __future__ import annotations
@@ -15,28 +15,54 @@ from pyspark.sql import functions as F
 from mercato.session import work_dir
 
 
-def connected_components(links: DataFrame, link_col: str, node_col: str,
-                         max_rounds: int = 100) -> DataFrame:
+def _star(links: DataFrame, large: bool) -> DataFrame:
+    """One contraction of links (a, b) with a > b. `large` relinks larger neighbours, else smaller."""
+    if large:
+        both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("low"))
+        least = least.select("a", F.least("a", "low").alias("low"))
+        moved = both.join(least, "a").where(F.col("b") > F.col("a")).select(
+            F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        least = links.groupBy("a").agg(F.min("b").alias("low"))
+        moved = links.join(least, "a").select(
+            F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.col("low").alias("b"))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of the links; the component is its smallest node.
+
+    Repeated links, links in both directions and links of a node to itself are fine; links with a
+    NULL end are left out.
+    """
+    work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
+    pairs = (links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+             .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
+    pairs = pairs.distinct().checkpoint()
+    alone = pairs.where(F.col("a") == F.col("b")).select("a", "b")
+    stars, before = pairs.where(F.col("a") != F.col("b")), None
+    while True:
+        stars = _star(_star(stars, large=True), large=False).checkpoint()
+        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(
+            F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before = state
+    roots = stars.select("b").distinct().select("b", "b")
+    return (stars.union(roots).union(alone).toDF("node", "component")
+            .groupBy("node").agg(F.min("component").alias("component")))
+
+
+def connected_components(links: DataFrame, link_col: str, node_col: str) -> DataFrame:
     """(node, component, size) for nodes joined through a shared link to at
     least one other node. ``component`` is the smallest node of the group."""
-    spark = links.sparkSession
-    work_dir(spark)  # makes sure a checkpoint folder is set
     edges = links.select(F.col(link_col).alias("link"), F.col(node_col).alias("node")) \
         .where(F.col("link").isNotNull() & F.col("node").isNotNull()).distinct()
-    shared = edges.groupBy("link").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    edges = edges.join(shared.select("link"), "link", "left_semi").checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        link_label = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("ll"))
-        new = (edges.join(link_label, "link").groupBy("node").agg(F.min("ll").alias("label"))
-               .checkpoint())
-        changed = (new.alias("n").join(labels.alias("o"), "node")
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node"), F.col("label").alias("component"), F.col("size").cast("bigint"))
+    hubs = edges.groupBy("link").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n"))
+    pairs = edges.join(hubs.where(F.col("n") >= 2), "link").select("node", "hub")
+    labels = component_roots(pairs.where(F.col("node") != F.col("hub")), "node", "hub")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(
+        F.col("node"), F.col("component"), F.col("size").cast("bigint"))
