@@ -21,7 +21,7 @@ from mercato.llm.storage import read_table
 from mercato.llm.tokens import WORD_CHARACTERS, Lookup, shingles, texts_of, word_hashes
 
 SHINGLE = 5
-BLOCK = 16  # items under one bound
+BLOCK = 8  # items under one bound
 PART = 20_000  # items in one index; larger test sets take several indexes, one after the other
 
 
@@ -55,15 +55,15 @@ class TestIndex:
     def _add_bounds(self, spread: Counter) -> None:
         """Largest weight of each term in each block of items.
 
-        An item's most widespread terms, as long as they stay below the threshold together, can't
-        make it a result alone. They are left out of the lists that start a search, and `rest`
-        has the most that they can add in each block.
+        An item's most widespread terms, as long as they stay below half the threshold together,
+        are left out of the lists that start a search: without the others they can't make it a
+        result. `rest` has the most that they can add in each block.
         """
         bounds: dict[tuple[int, int], float] = {}
         self.rest = np.zeros(1 + len(self.items) // BLOCK)
         for i, item in enumerate(self.items):
             order = np.argsort([-spread[int(t)] for t in item.terms], kind="stable")
-            common = np.cumsum(item.weights[order]) < self.threshold * 0.9
+            common = np.cumsum(item.weights[order]) < self.threshold / 2
             block = i // BLOCK
             self.rest[block] = max(self.rest[block], item.weights[order[common]].sum())
             for k in order[~common]:
@@ -81,33 +81,38 @@ class TestIndex:
 
         `words` are the hashes of all words, `first` says where each text's begin.
         """
-        step = max(1, self.longest)
+        step, n_blocks, n_places = max(1, self.longest), len(self.rest), len(self.blocks)
         at, term = self.lookup.find(words)
         if not len(at):
             return
         text = np.searchsorted(first, at, side="right") - 1
-        # Passages of 2 * step words begin every step words: each word is in up to two of them.
-        chunk = (at - first[text]) // step
-        text, chunk, term = (np.concatenate(x) for x in (
-            (text, text), (chunk, chunk - 1), (term, term)))
-        start = first[text] + np.maximum(chunk, 0) * step
+        # Texts are cut into strips of `step` words, numbered throughout. A passage is two strips.
+        strips = np.concatenate([[0], np.cumsum(np.diff(first) // step + 1)])
+        strip = strips[text] + (at - first[text]) // step
         entries = self.length[term]
         row = np.repeat(np.arange(len(term)), entries)
         place = np.arange(len(row)) - np.repeat(np.cumsum(entries) - entries, entries) \
             + self.first[term][row]
-        # A passage's term counts once for a block.
-        found = np.unique(np.stack([start[row], text[row], self.blocks[place], place]), axis=1)
-        new = np.flatnonzero(np.r_[True, (found[:3, 1:] != found[:3, :-1]).any(axis=0)])
-        bound = np.add.reduceat(self.bounds[found[3]], new) + self.rest[found[2, new]]
+        # A strip's term counts once for a block.
+        found = np.unique((strip[row] * n_blocks + self.blocks[place]) * n_places + place)
+        group = found // n_places
+        new = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+        bound = np.add.reduceat(self.bounds[found % n_places], new)
+        strip, block = group[new] // n_blocks, group[new] % n_blocks
+        # In a passage that reaches the threshold, one strip gives half of what is needed or more.
+        open_ = bound >= (self.threshold - self.rest[block]) / 2
         best: dict[tuple[int, int], float] = {}
-        for begin, t, block in found[:3, new[bound >= self.threshold]].T.tolist():
-            passage = np.unique(words[begin:min(begin + 2 * step, first[t + 1])])
-            for i in range(block * BLOCK, min((block + 1) * BLOCK, len(self.items))):
-                item = self.items[i]
-                k = np.minimum(np.searchsorted(passage, item.terms), len(passage) - 1)
-                score = float(item.weights[passage[k] == item.terms].sum())
-                if score >= self.threshold:
-                    best[t, i] = max(best.get((t, i), 0.0), score)
+        for s, b in zip(strip[open_].tolist(), block[open_].tolist(), strict=True):
+            t = int(np.searchsorted(strips, s, side="right")) - 1
+            middle = first[t] + (s - strips[t]) * step
+            for begin in (max(first[t], middle - step), middle):
+                passage = np.unique(words[begin:min(begin + 2 * step, first[t + 1])])
+                for i in range(b * BLOCK, min((b + 1) * BLOCK, len(self.items))):
+                    item = self.items[i]
+                    k = np.minimum(np.searchsorted(passage, item.terms), len(passage) - 1)
+                    score = float(item.weights[passage[k] == item.terms].sum())
+                    if score >= self.threshold:
+                        best[t, i] = max(best.get((t, i), 0.0), score)
         for (t, i), score in sorted(best.items()):
             yield t, i, score
 
@@ -140,7 +145,7 @@ def find_leaks(docs: DataFrame, tests: DataFrame, threshold: float = 0.6, overla
     """
     spark = docs.sparkSession
     columns = (["question", "answer"] if {"question", "answer"} <= set(tests.columns) else ["text"])
-    rows = (tests.select("item_id", *columns).where(F.col("item_id").isNotNull()).distinct()
+    rows = (tests.select("item_id", *(F.lower(c).alias(c) for c in columns)).where(F.col("item_id").isNotNull()).distinct()
             .orderBy("item_id", *columns))
     out, part = None, []
 
@@ -172,7 +177,7 @@ def find_leaks(docs: DataFrame, tests: DataFrame, threshold: float = 0.6, overla
                     names=[key, "item_id", "score", "question_overlap", "answer_overlap"])
 
         kind = docs.schema[key].dataType.simpleString()
-        return docs.select(key, text).mapInArrow(
+        return docs.select(key, F.lower(text).alias(text)).mapInArrow(
             search, f"`{key}` {kind}, item_id long, score double, question_overlap double, "
                     "answer_overlap double")
 
