@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm.storage import read_table, stored
-from mercato.llm.tokens import mix, texts_of
+from mercato.llm.tokens import mix, slices, texts_of
 from mercato.llm.word_frequencies import fit_word_frequencies, score_words
 
 DEPTH = 5
@@ -267,7 +267,7 @@ def score_texts(docs: DataFrame, tree: ContextTree, text: str = "text") -> DataF
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree = shared.value
         tree.prepare()
-        for batch in batches:
+        for batch in slices(batches, at):
             texts = texts_of(batch.column(at))
             total = np.zeros(len(texts))
             for own, grams in byte_grams(texts, tree.depth):

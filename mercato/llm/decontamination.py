@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import read_table
-from mercato.llm.tokens import WORD_CHARACTERS, Lookup, shingles, texts_of, word_hashes
+from mercato.llm.tokens import WORD_CHARACTERS, Lookup, shingles, slices, texts_of, word_hashes
 
 SHINGLE = 5
 BLOCK = 8  # items under one bound
@@ -161,7 +161,7 @@ def find_leaks(docs: DataFrame, tests: DataFrame, threshold: float = 0.6, overla
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = shared.value
-            for batch in batches:
+            for batch in slices(batches, 1):
                 found = []
                 words, first, _ = word_hashes(texts_of(batch.column(1)), WORD_CHARACTERS)
                 for t, i, score in index.search(words, first):

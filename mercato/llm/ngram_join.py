@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import read_table, stored
-from mercato.llm.tokens import Lookup, mix, shingles, texts_of, word_hashes
+from mercato.llm.tokens import Lookup, mix, shingles, slices, texts_of, word_hashes
 from mercato.operators.graph import component_roots
 
 GROUPS = 32
 LEAF = 32
 FREQUENT = 100_000  # n-grams whose frequency is known; it affects speed, never the result
+FILTER = 1 << 24
 POINT = "set long, n long, point binary"
 
 
@@ -56,7 +57,7 @@ def profiles(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
     kind = docs.schema[key].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1, 16 << 20):
             sets = list(_text_sets(texts_of(batch.column(1)), size))
             every = np.concatenate([*sets, np.zeros(0, np.uint64)])
             slot = (every >> np.uint64(42)).astype(np.int64)
@@ -84,7 +85,7 @@ def branches(docs: DataFrame, frequent: DataFrame, size: int, percent: int, text
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, count = Lookup(shared.value[:, 0].copy().view(np.uint64)), shared.value[:, 1]
-        for batch in batches:
+        for batch in slices(batches, 0, 16 << 20):
             seen, keys, sets, sizes = set(), [], [], []
             for own in _text_sets(texts_of(batch.column(0)), size):
                 name, n = _name(own), len(own)
@@ -235,8 +236,13 @@ def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar. `sets` has set and its sorted n-grams as bytes."""
+def verified(pairs: DataFrame, docs: DataFrame, distinct: DataFrame, size: int, percent: int,
+             key: str, text: str) -> DataFrame:
+    """The pairs (a, b) whose sets are similar. The texts of their documents are read for that."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    chosen = distinct.join(ends, "set", "left_semi").select(F.xxhash64(key).alias("id"))
+    sets = stored(_grams(docs, chosen, size, key, text))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -248,19 +254,37 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     x, y = (sets.select(F.col("set").alias(c), F.col("grams").alias(f"grams_{c}")) for c in "ab")
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
-        compare, "a long, b long")
+    return stored(pairs.join(x, "a").join(y, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(
+        compare, "a long, b long"))
+
 
+def _grams(docs: DataFrame, chosen: DataFrame, size: int, key: str, text: str) -> DataFrame:
+    """(set, grams) of the chosen documents and a few others.
+
+    A bitmap of FILTER bits says which documents to take, so that no other text leaves its task. Two
+    documents may share a bit; that adds rows nobody asks for and loses none.
+    """
+    slot = F.pmod("id", F.lit(FILTER))
+    words = (chosen.groupBy(F.floor(slot / 64).alias("word"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(id, {FILTER}) % 64 as int))")).alias("bits"))
+             .toArrow())  # at most FILTER / 64 rows
+    bitmap = np.zeros(FILTER // 64, dtype=np.uint64)
+    bitmap[words["word"].to_numpy().astype(np.int64)] = words["bits"].to_numpy().astype(
+        np.int64).view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
-def _grams(docs: DataFrame, size: int, text: str) -> DataFrame:
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_text_sets(texts_of(batch.column(0)), size))
+        for batch in slices(batches, 1, 16 << 20):
+            slot = batch.column(0).to_numpy()
+            bit = shared.value[slot // 64] >> (slot % 64).astype(np.uint64) & np.uint64(1)
+            taken = batch.column(1).filter(pa.array(bit == 1))
+            sets = list(_text_sets(texts_of(taken), size))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(map(_name, sets), pa.int64()),
                  pa.array((s.tobytes() for s in sets), pa.binary())], names=["set", "grams"])
 
-    return docs.select(text).mapInArrow(grams, "set long, grams binary")
+    return docs.select(F.pmod(F.xxhash64(key), F.lit(FILTER)).alias("slot"), text).mapInArrow(
+        grams, "set long, grams binary")
 
 
 def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id",
@@ -279,14 +303,14 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     frequent = rows.where(F.col(key).isNull()).groupBy("set").agg(F.sum("n").alias("n"))
     shared = shared_branches(branches(docs, frequent, size, percent, text))
 
-    # First link sets to the first one of their branch: large groups of near copies close here.
-    near = shared.where(F.col("set") != F.col("hub")).select(
-        F.least("set", "hub").alias("a"), F.greatest("set", "hub").alias("b")).distinct()
-    near = stored(_bounded(near, distinct, percent))
+    # First link each set to one that leads a branch of its own: large groups of near copies close
+    # here, with one comparison for each of their sets.
+    led = shared.where(F.col("set") != F.col("hub")).select(
+        F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
+    near = stored(_bounded(led, distinct, percent).groupBy("a").agg(F.min("b").alias("b"))
+                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     members = distinct.join(shared.select("set").distinct(), "set", "left_semi")
-    texts = docs.select(key, text).join(members.select(key), key, "left_semi")
-    sets = stored(_grams(texts, size, text).groupBy("set").agg(F.min("grams").alias("grams")))
-    links = stored(verified(near, sets, percent))
+    links = verified(near, docs, distinct, size, percent, key, text)
     groups = component_roots(links, "a", "b")
 
     # Then let the tree find every other pair of sets that are not in one group yet.
@@ -295,8 +319,9 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     mixed = shared.select("branch", "set", "n").join(grouped, "set")
     several = mixed.groupBy("branch").agg(F.min("group").alias("x"), F.max("group").alias("y")).where(
         "x != y").select("branch")
-    pairs = branch_pairs(mixed.join(several, "branch"), percent).join(near, ["a", "b"], "left_anti")
-    links = links.union(stored(verified(pairs, sets, percent)))
+    pairs = stored(branch_pairs(mixed.join(several, "branch"), percent)
+                   .join(near, ["a", "b"], "left_anti"))
+    links = links.union(verified(pairs, docs, distinct, size, percent, key, text))
 
     # Back to documents: a group's component is the smallest document that stands for one of its sets.
     groups = component_roots(links, "a", "b").withColumnRenamed("node", "set")

@@ -7,9 +7,11 @@ sums, then mixed; equal words have equal hashes everywhere.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -107,6 +109,18 @@ def texts_of(column) -> list[bytes]:
     return [x or b"" for x in column.cast("large_binary").to_pylist()]
 
 
+def slices(batches: Iterable[pa.RecordBatch], column: int,
+           limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of text, or of one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
+            zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // limit
+        starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+        for a, b in zip(starts, np.r_[starts[1:], len(part)], strict=True):
+            yield batch.slice(int(a), int(b - a))
+
+
 class Lookup:
     """Position of 64-bit numbers in a fixed set of them, -1 for others."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.storage import stored
-from mercato.llm.tokens import Lookup, texts_of, word_hashes
+from mercato.llm.tokens import Lookup, slices, texts_of, word_hashes
 
 COMMON = 1_000_000  # words whose counts every task holds; the others are looked up by a join
 
@@ -62,7 +62,7 @@ def score_words(docs: DataFrame, known: WordFrequencies, key: str = "doc_id",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n = shared.value
         table, logs = Lookup(words), np.log10(n + 0.5)
-        for batch in batches:
+        for batch in slices(batches, 1):
             hashes, first, _ = word_hashes(texts_of(batch.column(1)))
             at, k = table.find(hashes)
             sizes = np.diff(first)
