@@ -28,7 +28,8 @@ GROUPS = 32
 LEAF = 32
 FREQUENT = 100_000  # n-grams whose frequency is known; it affects speed, never the result
 FILTER = 1 << 24
-POINT = "set long, n long, point binary"
+LONG, FINE = 400, 2048  # n-grams of a long text, and its groups
+POINT = "set long, n long, point binary, fine binary"
 
 
 def _least_shared(a, b, percent: int):
@@ -52,8 +53,17 @@ def _point(own: np.ndarray) -> bytes:
     return np.bincount(own % np.uint64(GROUPS), minlength=GROUPS).astype("<i4").tobytes()
 
 
+def _fine_point(own: np.ndarray) -> bytes | None:
+    """Many small groups for long texts, whose few large groups all look alike. None where the
+    coarse point is telling enough, and where a group could outgrow a byte."""
+    if not LONG <= len(own) <= 40 * FINE:
+        return None
+    counts = np.bincount((own >> np.uint64(20)) % np.uint64(FINE), minlength=FINE)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
 def profiles(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
-    """One row per document (key, set, n, point), and rows without key for frequent n-grams."""
+    """One row per document (key, set, n, point, fine), and rows without key for frequent n-grams."""
     kind = docs.schema[key].dataType.simpleString()
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,8 +77,9 @@ def profiles(docs: DataFrame, size: int, key: str, text: str) -> DataFrame:
                 pa.concat_arrays([batch.column(0), pa.nulls(len(often), batch.column(0).type)]),
                 pa.array([*map(_name, sets), *often.view(np.int64).tolist()], pa.int64()),
                 pa.array([*map(len, sets), *n.tolist()], pa.int64()),
-                pa.array([*map(_point, sets), *[None] * len(often)], pa.binary())],
-                names=[key, "set", "n", "point"])
+                pa.array([*map(_point, sets), *[None] * len(often)], pa.binary()),
+                pa.array([*map(_fine_point, sets), *[None] * len(often)], pa.binary())],
+                names=[key, "set", "n", "point", "fine"])
 
     return stored(docs.select(key, text).mapInArrow(profile, f"`{key}` {kind}, {POINT}"))
 
@@ -299,7 +310,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     points = rows.where(F.col(key).isNotNull() & (F.col("n") > 0))
     # One point per distinct set, with the document that stands for it.
     distinct = stored(points.groupBy("set").agg(F.min(key).alias(key), F.min("n").alias("n"),
-                                                F.min("point").alias("point")))
+                                                F.min("point").alias("point"),
+                                                F.min("fine").alias("fine")))
     frequent = rows.where(F.col(key).isNull()).groupBy("set").agg(F.sum("n").alias("n"))
     shared = shared_branches(branches(docs, frequent, size, percent, text))
 
@@ -307,7 +319,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     # here, with one comparison for each of their sets.
     led = shared.where(F.col("set") != F.col("hub")).select(
         F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
-    near = stored(_bounded(led, distinct, percent).groupBy("a").agg(F.min("b").alias("b"))
+    near = stored(_finely_bounded(_bounded(led, distinct, percent), distinct, percent).groupBy("a").agg(F.min("b").alias("b"))
                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     members = distinct.join(shared.select("set").distinct(), "set", "left_semi")
     links = verified(near, docs, distinct, size, percent, key, text)
@@ -321,6 +333,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
         "x != y").select("branch")
     pairs = stored(branch_pairs(mixed.join(several, "branch"), percent)
                    .join(near, ["a", "b"], "left_anti"))
+    pairs = stored(_finely_bounded(pairs, distinct, percent))
     links = links.union(verified(pairs, docs, distinct, size, percent, key, text))
 
     # Back to documents: a group's component is the smallest document that stands for one of its sets.
@@ -352,6 +365,22 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
         "a", "b", "n_a", "point_a", "n_b", "point_b").mapInArrow(check, "a long, b long")
 
 
+def _finely_bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """As `_bounded`, by the fine points; pairs without them stay."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = _least_shared(batch.column(2).to_numpy(), batch.column(4).to_numpy(), percent)
+            may = [x is None or y is None or int(np.minimum(
+                np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)).sum()) >= n for x, y, n in zip(
+                batch.column(3).to_pylist(), batch.column(5).to_pylist(), least, strict=True)]
+            yield batch.select([0, 1]).filter(pa.array(may, pa.bool_()))
+
+    x, y = (points.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"),
+                          F.col("fine").alias(f"fine_{c}")) for c in "ab")
+    return pairs.join(x, "a").join(y, "b").select(
+        "a", "b", "n_a", "fine_a", "n_b", "fine_b").mapInArrow(check, "a long, b long")
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents that share 85 % or more of their four-word runs."""
     return similar_groups(read_table(spark, folder, "documents"), size=4, percent=85)
