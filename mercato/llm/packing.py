@@ -21,10 +21,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.llm.storage import read_table, stored
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+CONVEX = 2.0
+RATE = 0.5  # how fast a length loses weight as it is covered
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -52,7 +55,7 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int, end: int = 0, key:
     fields = docs.select(key).schema.add("piece", "integer").add("start", "long").add(
         "length", "long").add("ids_crc32", "long")
     if with_ids:
-        fields = fields.add("ids", "array<int>")
+        fields = fields.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer).encode_ordinary
@@ -85,7 +88,7 @@ def _fullest(value: np.ndarray, lengths: np.ndarray, capacity: int) -> Counter:
     for room in range(int(lengths[0]), capacity + 1):
         fits = np.searchsorted(lengths, room, side="right")
         worth = best[room - lengths[:fits]] + value[:fits]
-        k = int(worth.argmax())
+        k = fits - 1 - int(worth[::-1].argmax())  # of equal ones the longest: short pieces fit later
         best[room], last[room] = worth[k], lengths[k]
     chosen, room = Counter(), capacity
     while last[room]:
@@ -104,16 +107,17 @@ def fill_sequences(histogram: dict[int, int], capacity: int,
     lengths = np.array(sorted(left))
     demand = np.array([left[x] for x in lengths], dtype=float)
     share = int(lengths @ demand / capacity / rounds)
-    weight = np.ones(len(lengths))
+    # Long pieces have fewer ways to fill a sequence, so they are worth more than their length.
+    price, weight = (lengths / capacity) ** CONVEX, np.ones(len(lengths))
     for _ in range(rounds if share else 0):
-        chosen = _fullest(lengths * weight, lengths, capacity)
+        chosen = _fullest(price * weight, lengths, capacity)
         count = min(share, *(left[x] // n for x, n in chosen.items()))
         if count:
             plans.append((count, sorted(chosen.elements(), reverse=True)))
         for x, n in chosen.items():
             left[x] -= count * n
             k = np.searchsorted(lengths, x)
-            weight[k] *= np.exp(-0.5 * max(count, 1) * n / demand[k])
+            weight[k] *= np.exp(-RATE * max(count, 1) * n / demand[k])
     return plans + _best_fit(left, capacity)
 
 
