@@ -130,7 +130,7 @@ def test_leaks(spark):
 def test_disguised_words_count_as_toxic(spark):
     # Deliberately disguised insults, made up for the test.
     clean = [(i, f"the plain text number {i} is fine", 0) for i in range(400)]
-    toxic = [(1000 + i, f"the plain idiot number {i} is here", 1) for i in range(200)]
+    toxic = [(1000 + i, f"the plain idiot number {i} is fine", 1) for i in range(200)]
     rows = spark.createDataFrame(clean + toxic, "doc_id long, text string, toxic int")
     model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
     new = spark.createDataFrame([(1, "you 1d10t there"), (2, "you i d i o t there"), (3, None),
