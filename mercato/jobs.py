@@ -22,9 +22,8 @@ from mercato.plans.checks import row_counts as counts
 from mercato.plans.loader import load_dataset as _load_dataset
 from mercato.plans.loader import (output_store, read_inputs, read_table, snapshot_store,
                                   stored_tables)
-from mercato.sources.csv import read_csv_table, write_csv
+from mercato.sources.csv import write_csv
 from mercato.sources.json import write_json_lines
-from mercato.tables import SPECS
 
 
 def _on_stored(fn):
@@ -195,12 +194,11 @@ def clean_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """One clean row per zip prefix, written as headered CSV beside the
     other outputs (the raw input is never touched)."""
     store = output_store(spark, raw_dir)
-    path = store.new_data_path("geolocation_clean_csv")
-    write_csv(clean_locations(_raw(spark, raw_dir, "geolocation")), path)
-    spec = SPECS["geolocation"]
-    cols = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
-            "geolocation_city", "geolocation_state"]
-    return read_csv_table(spark, path, spec, multiline=False).select(*cols)
+    store.write("geolocation_clean", clean_locations(_raw(spark, raw_dir, "geolocation")))
+    cleaned = store.read("geolocation_clean")
+    write_csv(cleaned, store.new_data_path("geolocation_clean_csv"))
+    return cleaned.select("geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng",
+                          "geolocation_city", "geolocation_state")
 
 
 def dedupe_geolocation(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ _INTEGRAL = (T.ShortType, T.IntegerType, T.LongType, T.ByteType)
 _RANGES = {T.ShortType: (-32768, 32767), T.IntegerType: (-2**31, 2**31 - 1),
            T.LongType: (-2**63, 2**63 - 1), T.ByteType: (-128, 127)}
 
+_WHOLE = r"^\s*[+-]?\d+(\.0*)?\s*$"
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 
 def _fail(name: str, declared: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"column {name}: value does not fit {declared}: "),
@@ -28,16 +31,18 @@ def _coerce(src: Column, src_type: T.DataType, name: str, declared: str,
         d = src.try_cast(T.DecimalType(38, 6)) if not isinstance(src_type, _INTEGRAL) \
             else src.cast(T.DecimalType(38, 0))
         lo, hi = _RANGES[type(target)]
+        if isinstance(src_type, T.StringType):  # the decimal would round a small fraction away
+            d = F.when(src.rlike(_WHOLE), d)
+        elif not isinstance(src_type, _INTEGRAL):
+            d = F.when(src == F.floor(src), d)
         ok = d.isNotNull() & (d == F.floor(d)) & (d >= F.lit(lo)) & (d <= F.lit(hi))
         return F.when(src.isNull(), F.lit(None).cast(target)) \
             .when(ok, d.cast(target)).otherwise(_fail(name, declared, src).cast(target))
     if isinstance(target, T.StringType):
-        if isinstance(src_type, T.TimestampNTZType):
-            return F.substring(src.cast("string"), 1, 19)
-        if isinstance(src_type, T.TimestampType):
-            return F.date_format(src, "yyyy-MM-dd HH:mm:ss")
         return src.cast(target)
     casted = src.try_cast(target)
+    if isinstance(src_type, T.StringType) and isinstance(target, T.FractionalType):
+        casted = F.when(src.rlike(_NUMBER), casted)  # a cast would take "12.5d"
     return F.when(src.isNull() | casted.isNotNull(), casted) \
         .otherwise(_fail(name, declared, src).cast(target))
 

@@ -3,18 +3,26 @@
 Every node points to the smallest node it knows of. A large-star step moves a node's larger
 neighbours to its smallest neighbour, a small-star step its smaller ones. A chain of n links settles
 in a number of rounds near the logarithm of n. Rounds are joins and partial aggregations, so a node
-with very many links never gathers them in one task, and each round's links are checkpointed to the
+with very many links never gathers them in one task, and each round's links are written to the
 shared folder, which keeps lineage short.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.session import work_dir
 
 
+def _written(df: DataFrame) -> DataFrame:
+    path = f"{work_dir(df.sparkSession)}/links-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _star(links: DataFrame, large: bool) -> DataFrame:
     """One contraction of links (a, b) with a > b. `large` relinks larger neighbours, else smaller."""
     if large:
@@ -37,14 +45,13 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     Repeated links, links in both directions and links of a node to itself are fine; links with a
     NULL end are left out.
     """
-    work_dir(links.sparkSession)  # makes sure a checkpoint folder is set
     pairs = (links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
              .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
-    pairs = pairs.distinct().checkpoint()
+    pairs = _written(pairs.distinct())
     alone = pairs.where(F.col("a") == F.col("b")).select("a", "b")
     stars, before = pairs.where(F.col("a") != F.col("b")), None
     while True:
-        stars = _star(_star(stars, large=True), large=False).checkpoint()
+        stars = _written(_star(_star(stars, large=True), large=False))
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(
             F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
         if state == before:

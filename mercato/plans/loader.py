@@ -328,11 +328,13 @@ def append_tables(spark: SparkSession, batch: dict[str, DataFrame], store: Table
             spark.read.schema(spec.schema).parquet(st.stored_path))
         staged.append((spec, st))
     for spec, st in staged:
+        # Accepted rows first: after a stop in between, a row is in both tables, never in neither,
+        # and running the batch again takes it out of the rejects.
+        store.commit(spec.name, "append", [st.stored_path], spec.schema, {"batch": batch_id})
         rejects = reject_table(spec.name)
         if st.rejected_path or store.exists(rejects):
             store.commit(rejects, "replace", [st.rejected_path] if st.rejected_path else [],
                          spec.schema, {"batch": batch_id})
-        store.commit(spec.name, "append", [st.stored_path], spec.schema, {"batch": batch_id})
     return table_sizes(spark, store, [s.name for s, _ in staged])
 
 

@@ -75,7 +75,7 @@ def inner_join(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def role_playing_join(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Each item with the state of the seller's and of the customer's zip."""
-    f = V.regional_flows(_t(spark, raw_dir))
+    f = V.regional_flows(_t(spark, raw_dir), categories=False, live=False)
     return f.select("order_id", "order_item_id", "seller_state", "customer_state")
 
 
@@ -183,8 +183,8 @@ def timestamp_difference(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def classify_flow(spark: SparkSession, raw_dir: str) -> DataFrame:
     """'intra' or 'inter' per item, unknown regions being 'inter'."""
-    return V.regional_flows(_t(spark, raw_dir)).select("order_id", "order_item_id",
-                                                      "intra_inter_region")
+    return V.regional_flows(_t(spark, raw_dir), categories=False, live=False).select(
+        "order_id", "order_item_id", "intra_inter_region")
 
 
 def slug_words(spark: SparkSession, raw_dir: str) -> DataFrame:

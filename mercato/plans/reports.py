@@ -20,14 +20,14 @@ def _n() -> F.Column:
 # ------------------------------------------------------------- sales ----
 def monthly_regional_revenue(t: Tables) -> DataFrame:
     """Revenue, freight, items and distinct orders per customer region and month."""
-    return (V.regional_sales(t).groupBy("region", "date_truncated")
+    return (V.regional_sales(t, categories=False).groupBy("region", "date_truncated")
             .agg(_n().alias("n_items"), F.count_distinct("order_id").alias("n_orders"),
                  F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")))
 
 
 def regional_flow_matrix(t: Tables) -> DataFrame:
     """Items, orders, revenue and freight per (customer region, seller region)."""
-    out = (V.regional_flows(t).groupBy("customer_region", "seller_region")
+    out = (V.regional_flows(t, categories=False).groupBy("customer_region", "seller_region")
            .agg(_n().alias("n_items"), F.count_distinct("order_id").alias("n_orders"),
                 F.sum("price").alias("revenue"), F.sum("freight_value").alias("freight")))
     return out.withColumn("intra", F.coalesce(
@@ -50,7 +50,7 @@ def category_revenue_english(t: Tables) -> DataFrame:
 
 def freight_share_by_region(t: Tables) -> DataFrame:
     """Freight as a share of item price per customer region."""
-    out = (V.regional_sales(t).groupBy("region")
+    out = (V.regional_sales(t, categories=False).groupBy("region")
            .agg(_n().alias("n_items"), F.sum("price").alias("revenue"),
                 F.sum("freight_value").alias("freight")))
     return out.withColumn("freight_share", F.when(F.col("revenue") != 0,
@@ -60,7 +60,7 @@ def freight_share_by_region(t: Tables) -> DataFrame:
 def intra_region_share_by_month(t: Tables) -> DataFrame:
     """Share of items and revenue that stay within one region, per month."""
     intra = F.col("intra_inter_region") == F.lit("intra")
-    out = (V.regional_flows(t).groupBy("date_truncated")
+    out = (V.regional_flows(t, categories=False).groupBy("date_truncated")
            .agg(_n().alias("n_items"), F.count(F.when(intra, 1)).alias("n_intra"),
                 F.sum("price").alias("revenue"),
                 F.coalesce(F.sum(F.when(intra, F.col("price"))), F.lit(0.0)).alias("revenue_intra")))
@@ -69,7 +69,7 @@ def intra_region_share_by_month(t: Tables) -> DataFrame:
 
 def seller_revenue_ranking(t: Tables, k: int = 5) -> DataFrame:
     """The ``k`` sellers with the highest revenue in each seller state."""
-    by_seller = (V.regional_flows(t).where(F.col("seller_state").isNotNull())
+    by_seller = (V.regional_flows(t, categories=False).where(F.col("seller_state").isNotNull())
                  .groupBy("seller_state", "seller_id")
                  .agg(_n().alias("n_items"), F.count_distinct("order_id").alias("n_orders"),
                       F.sum("price").alias("revenue")))

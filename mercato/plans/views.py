@@ -165,7 +165,16 @@ def live_orders(t: Tables) -> DataFrame:
     return t["market_orders"].where(is_live())
 
 
-def regional_sales(t: Tables) -> DataFrame:
+def _with_category(items: DataFrame, t: Tables, categories: bool) -> DataFrame:
+    """Items with their product's category. Spark can't drop a join that nobody reads, so reports
+    that don't use the category leave it out."""
+    if not categories:
+        return items.withColumn("product_category_name", F.lit(None).cast("string"))
+    return items.join(t["products"].select("product_id", "product_category_name"), "product_id",
+                      "left")
+
+
+def regional_sales(t: Tables, categories: bool = True) -> DataFrame:
     """Items of live orders with category, the customer's zip, state and
     region, and the last day of the purchase month."""
     places = places_for(t, "customer", {"geolocation_state": "abbreviation", "region": "region"})
@@ -174,9 +183,7 @@ def regional_sales(t: Tables) -> DataFrame:
     orders = (live_orders(t).select("order_id", "customer_id", "order_status",
                                     "order_purchase_timestamp")
               .join(customers, "customer_id", "left"))
-    products = t["products"].select("product_id", "product_category_name")
-    out = (t["order_items"].join(orders, "order_id", "inner")
-           .join(products, "product_id", "left"))
+    out = _with_category(t["order_items"].join(orders, "order_id", "inner"), t, categories)
     return out.select(
         "order_id", "order_item_id", "product_id", "product_category_name", "seller_id",
         "shipping_limit_date", "price", "freight_value", "customer_id", "order_status",
@@ -198,7 +205,7 @@ def top_products_by_region(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue in each region; equal
     revenue is ordered by product id. ``row_number() <= k`` lets Spark apply
     the limit within each partition before the window's shuffle."""
-    revenue = product_revenue_by_region(regional_sales(t))
+    revenue = product_revenue_by_region(regional_sales(t, categories=False))
     w = Window.partitionBy("region").orderBy(F.desc("chiffre_aff"), F.asc("product_id"))
     return (revenue.withColumn("__rank", F.row_number().over(w))
             .where(F.col("__rank") <= k)
@@ -209,16 +216,17 @@ def top_products_by_region(t: Tables, k: int = 10) -> DataFrame:
 def top_products_for_region(t: Tables, region: str = "Southeast", k: int = 10) -> DataFrame:
     """The top ``k`` products of one region (exact match); the region filter
     reaches the sales rows before aggregation."""
-    sales = regional_sales(t).where(F.col("region") == F.lit(region))
+    sales = regional_sales(t, categories=False).where(F.col("region") == F.lit(region))
     revenue = product_revenue_by_region(sales)
     return (revenue.orderBy(F.desc("chiffre_aff"), F.asc("product_id")).limit(k)
             .select("product_id", "region", "volume", "commandes", "chiffre_aff"))
 
 
 # ----------------------------------------------------------------- Q8 ---
-def regional_flows(t: Tables) -> DataFrame:
-    """Items of live orders with both parties' state and region and whether
-    the sale stays within one region ('intra'; unknown regions are 'inter')."""
+def regional_flows(t: Tables, categories: bool = True, live: bool = True) -> DataFrame:
+    """Items with both parties' state and region and whether the sale stays
+    within one region ('intra'; unknown regions are 'inter'). ``live`` leaves
+    out the items of canceled orders and of orders without a status."""
     cplaces = places_for(t, "customer", {"geolocation_state": "customer_state",
                                           "region": "customer_region"})
     splaces = places_for(t, "seller", {"geolocation_state": "seller_state",
@@ -228,13 +236,11 @@ def regional_flows(t: Tables) -> DataFrame:
     sellers = small_side(t["sellers"].select("seller_id", "seller_zip_code_prefix")
                          .join(splaces, "seller_zip_code_prefix", "left"),
                          known_rows=known_rows(t["sellers"]))
-    orders = (live_orders(t).select("order_id", "customer_id", "order_status",
+    orders = ((live_orders(t) if live else t["market_orders"]).select("order_id", "customer_id", "order_status",
                                     "order_purchase_timestamp")
               .join(customers, "customer_id", "left"))
-    products = t["products"].select("product_id", "product_category_name")
-    out = (t["order_items"].join(orders, "order_id", "inner")
-           .join(sellers, "seller_id", "left")
-           .join(products, "product_id", "left"))
+    out = _with_category(t["order_items"].join(orders, "order_id", "inner")
+                         .join(sellers, "seller_id", "left"), t, categories)
     same = (F.col("customer_region").isNotNull() & F.col("seller_region").isNotNull()
             & (F.col("customer_region") == F.col("seller_region")))
     return out.select(

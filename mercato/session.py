@@ -41,9 +41,11 @@ def work_dir(spark: SparkSession) -> str:
     checkpoint folder of the session.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    # The folder itself: Spark's own subfolder of it is new for every application, and stored
+    # tables and snapshots must be found again by the next one.
+    current = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
     if not current:
-        current = sc.getConf().get(_CHECKPOINT_KEY, None) or spark.conf.get(_CHECKPOINT_KEY, None)
+        current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not sc.master.startswith("local"):

@@ -59,11 +59,12 @@ def read_csv_table(spark: SparkSession, path: str | list[str], spec: TableSpec,
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV without an index column; white space inside values is
-    kept and values with quotes or line breaks are quoted."""
+    kept and values with quotes or line breaks are quoted. Zone-less times keep their fractions."""
+    df = df.select(*(F.col(f"`{n}`").cast("string").alias(n) if kind == "timestamp_ntz" else
+                     F.col(f"`{n}`") for n, kind in df.dtypes))
     (df.write.mode(mode).option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""')
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
      .csv(path))
 
 

@@ -16,6 +16,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -36,6 +37,7 @@ class _FileSystem:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -77,19 +79,31 @@ class _FileSystem:
                 for st in fs.listStatus(p)]
 
     def create_new(self, path: str, text: str) -> bool:
-        """Create a file that must not exist yet; False if it already does."""
-        p = self._path(path)
+        """Create a file that must not exist yet; False if it already does.
+
+        The text is written under another name first, so the file is never seen without it. Any
+        failure but an existing file is raised.
+        """
+        p, draft = self._path(path), self._path(f"{path}.{uuid.uuid4().hex}.draft")
         fs = self._fs(p)
         if fs.exists(p):
             return False
-        try:
-            out = fs.create(p, False)
-        except Exception:  # another writer created it first
-            return False
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        files = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+            fs.makeQualified(p).toUri(), self._conf)
+        keep_existing = self._gateway.new_array(
+            self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            files.rename(fs.makeQualified(draft), fs.makeQualified(p), keep_existing)
+        except Py4JJavaError as e:
+            if "FileAlreadyExistsException" not in e.java_exception.getClass().getName():
+                raise
+            fs.delete(draft, False)
+            return False
         return True
 
     def read_text(self, path: str) -> str:

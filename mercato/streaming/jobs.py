@@ -38,10 +38,11 @@ def clean_locations_stream(points: DataFrame, store: TableStore, checkpoint: str
                       F.count("geolocation_lat").alias("n_lat"),
                       F.sum("geolocation_lng").alias("sum_lng"),
                       F.count("geolocation_lng").alias("n_lng")))
-    spell_table = KeyedResult(store, "location_spellings", SPELLING_KEYS)
-    clean_table = KeyedResult(store, "clean_locations", [ZIP])
+    spell_table = KeyedResult(store, "location_spellings", SPELLING_KEYS, checkpoint)
+    clean_table = KeyedResult(store, "clean_locations", [ZIP], checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # used twice; without this its stateful plan would run twice
         spell_table.apply(batch, batch_id)
         touched = batch.select(ZIP).distinct()
         sp = (spell_table.read().join(touched, ZIP, "left_semi")
@@ -57,6 +58,7 @@ def clean_locations_stream(points: DataFrame, store: TableStore, checkpoint: str
                           [ZIP], "geolocation_state", "n", "f")
         rows = means.join(city, ZIP, "left").join(state, ZIP, "left").select(*LOCATION_COLUMNS)
         clean_table.apply(rows, batch_id)
+        batch.unpersist()
 
     run_available(spellings.writeStream.outputMode("update").foreachBatch(apply)
                   .option("checkpointLocation", checkpoint))
@@ -76,12 +78,15 @@ def ingest_orders_stream(orders: DataFrame, customers: DataFrame, store: TableSt
     known = customers.select("customer_id").distinct()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # used twice; without this its stateful plan would run twice
         flagged = batch.join(known.withColumn("__known", F.lit(True)), "customer_id", "left")
         cols = batch.columns
         append_batch(store, "market_orders",
-                     flagged.where(F.col("__known").isNotNull()).select(*cols), batch_id)
+                     flagged.where(F.col("__known").isNotNull()).select(*cols), batch_id,
+                     checkpoint)
         append_batch(store, "market_orders_echecs",
-                     flagged.where(F.col("__known").isNull()).select(*cols), batch_id)
+                     flagged.where(F.col("__known").isNull()).select(*cols), batch_id, checkpoint)
+        batch.unpersist()
 
     run_available(distinct.writeStream.foreachBatch(apply)
                   .option("checkpointLocation", checkpoint))
@@ -102,7 +107,7 @@ def order_summary_stream(items: DataFrame, payments: DataFrame, store: TableStor
         F.count(F.when(F.col("kind") == "item", 1)).alias("nb_items"),
         F.count(F.when(F.col("kind") == "payment", 1)).alias("nb_payments"),
         F.sum("price").alias("price"))
-    result = KeyedResult(store, "order_summary", ["order_id"])
+    result = KeyedResult(store, "order_summary", ["order_id"], checkpoint)
     run_available(summary.writeStream.outputMode("update").foreachBatch(result.apply)
                   .option("checkpointLocation", checkpoint))
 
@@ -128,7 +133,7 @@ def daily_regional_revenue_stream(items: DataFrame, t: dict, store: TableStore,
     daily = (items.dropDuplicates().join(orders, "order_id", "inner")
              .groupBy("purchase_date", "region")
              .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("revenue")))
-    result = KeyedResult(store, "daily_regional_revenue", ["purchase_date", "region"])
+    result = KeyedResult(store, "daily_regional_revenue", ["purchase_date", "region"], checkpoint)
     run_available(daily.writeStream.outputMode("update").foreachBatch(result.apply)
                   .option("checkpointLocation", checkpoint))
 
@@ -145,7 +150,7 @@ def review_scores_daily_stream(reviews: DataFrame, store: TableStore, checkpoint
              .groupBy(F.to_date("review_creation_date").alias("review_date"))
              .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("review_score").alias("mean_score"),
                   F.count(F.when(F.col("review_score") <= 2, 1)).alias("n_low")))
-    result = KeyedResult(store, "review_scores_daily", ["review_date"])
+    result = KeyedResult(store, "review_scores_daily", ["review_date"], checkpoint)
     run_available(daily.writeStream.outputMode("update").foreachBatch(result.apply)
                   .option("checkpointLocation", checkpoint))
 

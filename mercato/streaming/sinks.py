@@ -10,39 +10,44 @@ from mercato.store import TableStore
 BATCH = "_batch"
 
 
-def _applied(store: TableStore, name: str, batch_id: int) -> bool:
-    return any(c.info.get("batch_id") == batch_id for c in store.commits(name))
+def append_batch(store: TableStore, name: str, df: DataFrame, batch_id: int, stream: str) -> None:
+    """Append ``df`` as micro-batch ``batch_id`` of ``stream``, named by its checkpoint folder.
 
-
-def append_batch(store: TableStore, name: str, df: DataFrame, batch_id: int) -> None:
-    """Append ``df`` as micro-batch ``batch_id``; a replayed batch is skipped."""
-    if _applied(store, name, batch_id):
+    A replayed batch isn't stored again, but it is read, since Spark has to commit the state that
+    it computes along the way.
+    """
+    batch = {"stream": stream, "batch_id": batch_id}
+    if any(batch.items() <= c.info.items() for c in store.commits(name)):
+        df.write.format("noop").mode("overwrite").save()
         return
-    store.write(name, df, "append" if store.exists(name) else "replace", {"batch_id": batch_id})
+    store.write(name, df, "append" if store.exists(name) else "replace", batch)
 
 
 class KeyedResult:
     """A result table kept current from streamed updates of its rows.
 
-    Each micro-batch appends the new values of the keys it changed, tagged
-    with its batch id, so a batch costs only its own rows. Reading takes the
-    latest value of every key, a partial aggregation over the change rows.
+    Each micro-batch appends the new values of the keys it changed, tagged with the number of
+    commits before it, so a batch costs only its own rows and a later stream counts as later.
+    Reading takes the latest value of every key, a partial aggregation over the change rows.
     """
 
-    def __init__(self, store: TableStore, name: str, keys: list[str], compact_every: int = 50):
-        self.store, self.name, self.keys = store, name, keys
+    def __init__(self, store: TableStore, name: str, keys: list[str], stream: str = "",
+                 compact_every: int = 50):
+        self.store, self.name, self.keys, self.stream = store, name, keys, stream
         self.compact_every = compact_every
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
-        append_batch(self.store, self.name, updates.withColumn(BATCH, F.lit(batch_id)), batch_id)
-        if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
-            self.compact(batch_id)
+        version = len(self.store.commits(self.name))
+        append_batch(self.store, self.name, updates.withColumn(BATCH, F.lit(version)), batch_id,
+                     self.stream)
+        if self.compact_every and version % self.compact_every == self.compact_every - 1:
+            self.compact(version + 1)
 
-    def compact(self, batch_id: int) -> None:
+    def compact(self, version: int) -> None:
         """Replace the change rows by one row per key, in one commit, so reads
         stay proportional to the number of keys."""
-        latest = self.read().withColumn(BATCH, F.lit(batch_id))
-        self.store.write(self.name, latest, "replace", {"batch_id": batch_id, "compacted": True})
+        latest = self.read().withColumn(BATCH, F.lit(version))
+        self.store.write(self.name, latest, "replace", {"compacted": True})
 
     def read(self) -> DataFrame:
         changes = self.store.read(self.name)

@@ -134,7 +134,10 @@ def test_snapshot_changes_only_on_refresh(spark, tmp_path):
     from mercato import jobs
     # A private copy of the smallest tables whose orders file is then replaced.
     src = tmp_path / "raw"
-    shutil.copytree(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), src)
+    src.mkdir()
+    given = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    for name in os.listdir(given):  # contents only: the given files may be read-only
+        shutil.copyfile(os.path.join(given, name), src / name)
     first = sorted(map(tuple, jobs.customer_first_order(spark, str(src)).collect()), key=str)
     orders = spark.read.parquet(str(src / "market_orders.parquet"))
     orders.limit(orders.count() // 2).write.parquet(str(tmp_path / "half"))
