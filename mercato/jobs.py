@@ -69,6 +69,10 @@ customer_order_frequency = _on_stored(R.customer_order_frequency)
 customer_cohort_retention = _on_stored(R.customer_cohort_retention)
 customer_value_by_state = _on_stored(R.customer_value_by_state)
 listing_quality_by_category = _on_stored(R.listing_quality_by_category)
+delivery_days_by_distance_band = _on_stored(R.delivery_days_by_distance_band)
+repeat_buyer_categories = _on_stored(R.repeat_buyer_categories)
+payment_installments_by_value = _on_stored(R.payment_installments_by_value)
+seller_region_reach = _on_stored(R.seller_region_reach)
 
 
 # ------------------------------------------------------------ snapshots ---

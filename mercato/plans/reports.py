@@ -242,3 +242,64 @@ def listing_quality_by_category(t: Tables) -> DataFrame:
                  F.sum("nb_order").cast("bigint").alias("items_sold"),
                  F.avg("product_description_lenght").alias("mean_description"),
                  F.avg("product_photos_qty").alias("mean_photos")))
+
+
+# ------------------------------------------------- distance and repeat ---
+def delivery_days_by_distance_band(t: Tables) -> DataFrame:
+    """Delivery time and lateness per band of seller-to-customer distance.
+
+    An order counts once in each band in which it has an item."""
+    km = F.col("distance")
+    band = (F.when(km < 100, "0-100").when(km < 500, "100-500").when(km < 1000, "500-1000")
+            .when(km.isNotNull(), "1000+"))
+    placed = V.item_details(t).select("order_id", band.alias("distance_band")).distinct()
+    done = "order_delivered_customer_date"
+    orders = t["market_orders"].where(F.col(done).isNotNull()).select(
+        "order_id", (seconds_between(done, "order_purchase_timestamp") / 86400).alias("days"),
+        (F.col(done) > F.col("order_estimated_delivery_date")).cast("int").alias("late"))
+    return (placed.join(orders, "order_id").groupBy("distance_band")
+            .agg(_n().alias("n_orders"), F.avg("days").alias("mean_delivery_days"),
+                 F.sum("late").alias("n_late"))
+            .withColumn("late_share", F.col("n_late") / F.col("n_orders")))
+
+
+def repeat_buyer_categories(t: Tables, days: int = 90) -> DataFrame:
+    """Per category, the share of its buyers who buy again, anything, within ``days``."""
+    people = t["customers"].select("customer_id", F.col("customer_unique_id").alias("person"))
+    orders = (V.live_orders(t).select("order_id", "customer_id",
+                                      F.col("order_purchase_timestamp").alias("at"))
+              .join(people, "customer_id"))
+    bought = t["order_items"].select("order_id", "product_id").join(orders, "order_id")
+    times = bought.select("person", "at").distinct()
+    # One person's purchase times are few; the next one tells whether any follows in time.
+    following = F.lead("at").over(Window.partitionBy("person").orderBy("at"))
+    times = times.select("person", "at", F.coalesce(
+        following <= F.col("at") + F.make_dt_interval(F.lit(days)), F.lit(False)).alias("again"))
+    products = t["products"].select("product_id", "product_category_name")
+    return (bought.join(products, "product_id", "left").join(times, ["person", "at"])
+            .groupBy("product_category_name", "person").agg(F.max("again").alias("again"))
+            .groupBy("product_category_name")
+            .agg(_n().alias("n_buyers"), F.sum(F.col("again").cast("int")).alias("n_repeat"))
+            .withColumn("repeat_share", F.col("n_repeat") / F.col("n_buyers")))
+
+
+def payment_installments_by_value(t: Tables) -> DataFrame:
+    """Orders and mean installments per band of order value and payment type."""
+    cents = F.round(F.col("payment_value") * 100).cast("long")
+    value = t["order_payments"].groupBy("order_id").agg(F.sum(cents).alias("cents"))
+    band = F.lit("1000+")
+    for limit, name in ((1000, "500-1000"), (500, "200-500"), (200, "100-200"), (100, "50-100"),
+                        (50, "under 50")):
+        band = F.when(F.col("cents") < 100 * limit, name).otherwise(band)
+    return (t["order_payments"].join(value, "order_id").groupBy(band.alias("value_band"), "payment_type")
+            .agg(F.count_distinct("order_id").alias("n_orders"),
+                 F.avg("payment_installments").alias("mean_installments")))
+
+
+def seller_region_reach(t: Tables) -> DataFrame:
+    """Customer states and regions that each seller reaches, and its share of sales elsewhere."""
+    inter = (F.col("intra_inter_region") == "inter").cast("int")
+    return (V.regional_flows(t, categories=False).groupBy("seller_id")
+            .agg(_n().alias("n_items"), F.count_distinct("customer_state").alias("n_states"),
+                 F.count_distinct("customer_region").alias("n_regions"),
+                 F.avg(inter).alias("inter_share")))
