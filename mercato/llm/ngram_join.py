@@ -24,7 +24,8 @@ from mercato.llm.storage import read_table, stored
 from mercato.llm.tokens import Lookup, mix, shingles, slices, texts_of, word_hashes
 from mercato.operators.graph import component_roots
 
-GROUPS = 32
+GROUPS = 128
+FULL = 255  # a group of this many n-grams or more
 LEAF = 32
 FREQUENT = 100_000  # n-grams whose frequency is known; it affects speed, never the result
 FILTER = 1 << 24
@@ -50,7 +51,18 @@ def _name(own: np.ndarray) -> int:
 
 
 def _point(own: np.ndarray) -> bytes:
-    return np.bincount(own % np.uint64(GROUPS), minlength=GROUPS).astype("<i4").tobytes()
+    counts = np.bincount(own % np.uint64(GROUPS), minlength=GROUPS)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def _points(column: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, GROUPS)
+
+
+def _may_share(x: np.ndarray, y: np.ndarray, least) -> np.ndarray:
+    """Whether sets at points x and y can share `least` n-grams. Two full groups may share any number."""
+    both = np.minimum(x, y)
+    return (both.sum(axis=-1, dtype=np.int32) >= least) | (both.max(axis=-1) == FULL)
 
 
 def _fine_point(own: np.ndarray) -> bytes | None:
@@ -173,9 +185,8 @@ class CountTree:
 
     def _may(self, top_a, low_a, high_a, top_b, low_b, high_b) -> np.ndarray:
         """Whether sets in box a and in box b can be similar."""
-        bound = np.minimum(top_a, top_b).sum(axis=-1)
         near = (100 * high_a >= self.percent * low_b) & (100 * high_b >= self.percent * low_a)
-        return near & (bound >= _least_shared(low_a, low_b, self.percent))
+        return near & _may_share(top_a, top_b, _least_shared(low_a, low_b, self.percent))
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Numbers of points that may be similar, each pair once, some at a time."""
@@ -208,7 +219,7 @@ def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
 
         def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             branch, names, sizes, group = (rows[c].to_numpy() for c in ("branch", "set", "n", "group"))
-            points = np.frombuffer(b"".join(rows["point"].to_pylist()), "<i4").reshape(-1, GROUPS)
+            points = _points(rows["point"].to_pylist())
             edges = np.r_[np.flatnonzero(np.r_[True, branch[1:] != branch[:-1]]), len(branch)]
             small = []
             for a, b in zip(edges[:-1], edges[1:], strict=True):
@@ -220,8 +231,9 @@ def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
                     yield from kept(x + a, y + a, names, group)
             for k in range(0, len(small), 5000):  # small branches are one leaf: bound all at once
                 x, y = (np.concatenate(v) for v in zip(*small[k:k + 5000], strict=True))
-                may = (np.minimum(points[x], points[y]).sum(axis=1) >= _least_shared(
-                    sizes[x], sizes[y], percent)) & (group[x] != group[y])
+                new = group[x] != group[y]
+                x, y = x[new], y[new]
+                may = _may_share(points[x], points[y], _least_shared(sizes[x], sizes[y], percent))
                 yield from kept(x[may], y[may], names, group)
 
         def kept(x, y, names, group) -> Iterator[pa.RecordBatch]:
@@ -354,9 +366,8 @@ def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n_a, n_b = (batch.column(k).to_numpy() for k in (2, 4))
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<i4").reshape(-1, GROUPS)
-                    for k in (3, 5))
-            may = np.minimum(x, y).sum(axis=1) >= _least_shared(n_a, n_b, percent)
+            x, y = (_points(batch.column(k).to_pylist()) for k in (3, 5))
+            may = _may_share(x, y, _least_shared(n_a, n_b, percent))
             yield batch.select([0, 1]).filter(pa.array(may))
 
     x, y = (points.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"),

@@ -34,6 +34,14 @@ def test_similar_groups(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_groups_of_very_long_texts(spark):
+    """Their count vectors are full and rule nothing out, so the sets themselves decide."""
+    words = [f"w{i}" for i in range(60_000)]
+    texts = [" ".join(words), " ".join([*words, "tail"]), " ".join(reversed(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {0: 0, 1: 0, 2: 2}
+
+
 def test_tree_of_counts_misses_no_pair():
     rng = np.random.default_rng(3)
     sets = [set(rng.integers(0, 400, 60).tolist()) for _ in range(60)]
