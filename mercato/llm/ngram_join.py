@@ -27,9 +27,11 @@ from mercato.operators.graph import component_roots
 GROUPS = 128
 FULL = 255  # a group of this many n-grams or more
 LEAF = 32
+LEADERS = 16
 FREQUENT = 100_000  # n-grams whose frequency is known; it affects speed, never the result
 FILTER = 1 << 24
 LONG, FINE = 400, 2048  # n-grams of a long text, and its groups
+MEETINGS = [f"meeting_{k}" for k in range(8)]
 POINT = "set long, n long, point binary, fine binary"
 
 
@@ -135,13 +137,13 @@ def branches(docs: DataFrame, frequent: DataFrame, size: int, percent: int, text
 
 
 def shared_branches(rows: DataFrame) -> DataFrame:
-    """Branches with two or more sets: (branch, set, n, hub), the hub being the first of them.
+    """Branches with two or more sets: (branch, set, n).
 
     Rows stream by in order of branch, so a branch may be of any size.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.full((3, 1), -1, dtype=np.int64)
-        hub, begun = -1, False
+        begun = False
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -150,20 +152,18 @@ def shared_branches(rows: DataFrame) -> DataFrame:
             own = own[:, np.r_[True, new.any(axis=0)]]  # the same set again, from another task
             start = np.r_[True, own[0, 1:] != own[0, :-1]]
             run = np.cumsum(start) - 1
-            hubs = own[1, start][run]
-            hubs[run == 0] = hub if begun else own[1, 0]
             more = np.bincount(run)[run] > 1
             # The first row was the last of the batch before: written then if its branch had begun.
             more[0] &= not begun
-            out = np.vstack([own, hubs])[:, more]
-            last, hub = own[:, -1:], hubs[-1]
+            out = own[:, more]
+            last = own[:, -1:]
             begun = bool(more[-1]) or (begun and len(run) == 1) or (begun and run[-1] == 0)
             if out.shape[1]:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in out],
-                                                 names=["branch", "set", "n", "hub"])
+                                                 names=["branch", "set", "n"])
 
     ordered = rows.repartition("branch").sortWithinPartitions("branch", "n", "set")
-    return stored(ordered.mapInArrow(runs, "branch long, set long, n long, hub long"))
+    return stored(ordered.mapInArrow(runs, "branch long, set long, n long"))
 
 
 class CountTree:
@@ -209,10 +209,44 @@ class CountTree:
                     heapq.heappush(open_, (level + 1, p, q))
 
 
-def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets of one branch, not yet in one group, that the tree can't rule out.
+def telling_branches(members: DataFrame) -> DataFrame:
+    """Rows of `members` (branch, set, n, group) in branches that can give new pairs.
 
-    `members` has branch, set, n, point, group.
+    Those hold sets of several groups. Similar texts share many n-grams, so many branches hold the
+    same sets; one of them is enough.
+    """
+    telling = (members.groupBy("branch").agg(
+        F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("size"),
+        F.bit_xor("set").alias("x"), F.bit_xor(F.xxhash64("set")).alias("y"))
+        .where("low != high").groupBy("size", "x", "y").agg(F.min("branch").alias("branch")))
+    return stored(members.join(telling.select("branch"), "branch", "left_semi").select(members.columns))
+
+
+def with_meetings(members: DataFrame, points: DataFrame) -> DataFrame:
+    """`members` with each set's point and a few of its branches, by which two sets that share many
+    branches agree on one to be compared in."""
+    some = members.groupBy("set").agg(*(
+        F.min(F.when(F.pmod("branch", F.lit(len(MEETINGS))) == k, F.col("branch"))).alias(name)
+        for k, name in enumerate(MEETINGS)))
+    # A set's own name stands where it has no branch: no other set has it.
+    own = some.join(points.select("set", "point"), "set").select(
+        "set", "point", *(F.coalesce(name, "set").alias(name) for name in MEETINGS))
+    return members.join(own, "set")
+
+
+def _meet(x: np.ndarray, y: np.ndarray, branch: np.ndarray) -> np.ndarray:
+    """Whether pairs with these meetings are reported in `branch`: in the first they agree on, or
+    in every branch they share if they agree on none."""
+    same = x == y
+    agreed = x[np.arange(len(x)), same.argmax(axis=1)]
+    return ~same.any(axis=1) | (agreed == branch)
+
+
+def branch_pairs(members: DataFrame, percent: int, leaders: int | None = None) -> DataFrame:
+    """Pairs (a, b) of sets of one branch, not yet in one group, that their points can't rule out.
+
+    `members` has branch, set, n, group, point and the meetings. With `leaders`, only pairs with one
+    of so many first sets of a branch are looked at, which are never more than `leaders` for a row.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -220,28 +254,36 @@ def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
         def found(rows: pa.Table) -> Iterator[pa.RecordBatch]:
             branch, names, sizes, group = (rows[c].to_numpy() for c in ("branch", "set", "n", "group"))
             points = _points(rows["point"].to_pylist())
+            meetings = np.stack([rows[c].to_numpy() for c in MEETINGS], axis=1)
             edges = np.r_[np.flatnonzero(np.r_[True, branch[1:] != branch[:-1]]), len(branch)]
             small = []
             for a, b in zip(edges[:-1], edges[1:], strict=True):
-                if b - a <= LEAF:
-                    x, y = np.triu_indices(b - a, 1)
-                    small.append((x + a, y + a))
+                if leaders or b - a <= LEAF:
+                    for c in range(a, b, 4096):
+                        x, y = np.nonzero(np.arange(a, min(a + (leaders or LEAF), b))[:, None]
+                                          < np.arange(c, min(c + 4096, b)))
+                        small.append((x + a, y + c))
                     continue
                 for x, y in CountTree(points[a:b], sizes[a:b], percent).pairs():
-                    yield from kept(x + a, y + a, names, group)
-            for k in range(0, len(small), 5000):  # small branches are one leaf: bound all at once
-                x, y = (np.concatenate(v) for v in zip(*small[k:k + 5000], strict=True))
+                    yield from kept(x + a, y + a, branch, names, group, meetings)
+            # Small branches are one leaf: bound many at once.
+            block = np.cumsum([len(x) for x, _ in small]) // 250_000
+            for k in np.unique(block):
+                low, high = np.searchsorted(block, [k, k + 1])
+                x, y = (np.concatenate(v) for v in zip(*small[low:high], strict=True))
                 new = group[x] != group[y]
                 x, y = x[new], y[new]
                 may = _may_share(points[x], points[y], _least_shared(sizes[x], sizes[y], percent))
-                yield from kept(x[may], y[may], names, group)
+                yield from kept(x[may], y[may], branch, names, group, meetings)
 
-        def kept(x, y, names, group) -> Iterator[pa.RecordBatch]:
-            a, b = names[x], names[y]
+        def kept(x, y, branch, names, group, meetings) -> Iterator[pa.RecordBatch]:
             new = group[x] != group[y]
-            if new.any():
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)[new]),
-                                                  pa.array(np.maximum(a, b)[new])], names=["a", "b"])
+            x, y = x[new], y[new]
+            here = _meet(meetings[x], meetings[y], branch[x])
+            a, b = names[x[here]], names[y[here]]
+            if len(a):
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)),
+                                                  pa.array(np.maximum(a, b))], names=["a", "b"])
 
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -254,8 +296,10 @@ def branch_pairs(members: DataFrame, percent: int) -> DataFrame:
         if held is not None and held.num_rows:
             yield from found(held)
 
-    ordered = members.select("branch", "set", "n", "point", "group").repartition(
-        "branch").sortWithinPartitions("branch")
+    # `members` must not be partitioned by branch already: Spark would then leave this exchange out,
+    # and adaptive execution could read the earlier one in pieces that part a branch.
+    ordered = members.select("branch", "set", "n", "point", "group", *MEETINGS).repartition(
+        "branch").sortWithinPartitions("branch", "set")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
@@ -327,23 +371,18 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
     frequent = rows.where(F.col(key).isNull()).groupBy("set").agg(F.sum("n").alias("n"))
     shared = shared_branches(branches(docs, frequent, size, percent, text))
 
-    # First link each set to one that leads a branch of its own: large groups of near copies close
-    # here, with one comparison for each of their sets.
-    led = shared.where(F.col("set") != F.col("hub")).select(
-        F.col("set").alias("a"), F.col("hub").alias("b")).distinct()
-    near = stored(_finely_bounded(_bounded(led, distinct, percent), distinct, percent).groupBy("a").agg(F.min("b").alias("b"))
-                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    members = distinct.join(shared.select("set").distinct(), "set", "left_semi")
+    # First compare each set with a few that lead its branches, which are the same ones in most
+    # branches of a group of near copies: large groups close here, without all their pairs.
+    alone = shared.withColumn("group", F.col("set"))
+    near = stored(_finely_bounded(branch_pairs(
+        with_meetings(telling_branches(alone), distinct), percent, LEADERS), distinct, percent))
     links = verified(near, docs, distinct, size, percent, key, text)
-    groups = component_roots(links, "a", "b")
+    groups = component_roots(links, "a", "b").withColumnRenamed("node", "set")
 
     # Then let the tree find every other pair of sets that are not in one group yet.
-    grouped = stored(members.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-        "set", "point", F.coalesce("component", "set").alias("group")))
-    mixed = shared.select("branch", "set", "n").join(grouped, "set")
-    several = mixed.groupBy("branch").agg(F.min("group").alias("x"), F.max("group").alias("y")).where(
-        "x != y").select("branch")
-    pairs = stored(branch_pairs(mixed.join(several, "branch"), percent)
+    members = telling_branches(shared.join(groups, "set", "left").select(
+        "branch", "set", "n", F.coalesce("component", "set").alias("group")))
+    pairs = stored(branch_pairs(with_meetings(members, distinct), percent)
                    .join(near, ["a", "b"], "left_anti"))
     pairs = stored(_finely_bounded(pairs, distinct, percent))
     links = links.union(verified(pairs, docs, distinct, size, percent, key, text))
@@ -361,23 +400,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str =
                     .otherwise(F.col(key)).alias("component_id")))
 
 
-def _bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """Pairs whose points allow enough overlap."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = (batch.column(k).to_numpy() for k in (2, 4))
-            x, y = (_points(batch.column(k).to_pylist()) for k in (3, 5))
-            may = _may_share(x, y, _least_shared(n_a, n_b, percent))
-            yield batch.select([0, 1]).filter(pa.array(may))
-
-    x, y = (points.select(F.col("set").alias(c), F.col("n").alias(f"n_{c}"),
-                          F.col("point").alias(f"point_{c}")) for c in "ab")
-    return pairs.join(x, "a").join(y, "b").select(
-        "a", "b", "n_a", "point_a", "n_b", "point_b").mapInArrow(check, "a long, b long")
-
-
 def _finely_bounded(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """As `_bounded`, by the fine points; pairs without them stay."""
+    """Pairs whose fine points allow enough overlap; pairs without them stay."""
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             least = _least_shared(batch.column(2).to_numpy(), batch.column(4).to_numpy(), percent)

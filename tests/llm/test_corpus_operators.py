@@ -34,6 +34,28 @@ def test_similar_groups(spark, docs):
     assert similar_groups(docs.limit(0)).count() == 0
 
 
+def test_similar_groups_of_many_near_copies(spark):
+    """Copies that differ in random places: only some pairs are similar, and no link may be lost."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for family in range(4):
+        for _ in range(100):
+            words = [f"f{family}w{i}" for i in range(90)]
+            for k in rng.integers(0, 90, rng.integers(1, 4)):
+                words[k] = f"x{rng.integers(0, 1 << 40)}"
+            texts.append(words)
+    sets = [{tuple(w[i:i + 5]) for i in range(86)} for w in texts]
+    root = list(range(len(sets)))
+    for i, j in combinations(range(len(sets)), 2):
+        if root[i] != root[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            low, high = sorted((root[i], root[j]))
+            root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)],
+                                 "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    assert [got[i] for i in range(len(sets))] == root and 4 < len(set(root)) < len(sets)
+
+
 def test_similar_groups_of_very_long_texts(spark):
     """Their count vectors are full and rule nothing out, so the sets themselves decide."""
     words = [f"w{i}" for i in range(60_000)]
