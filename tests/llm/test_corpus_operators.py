@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from mercato.llm.chat_format import training_chats
-from mercato.llm.context_tree import ContextTree, byte_grams
+from mercato.llm.context_tree import (Root, byte_grams, fit_context_tree, score_texts,
+                                      weigh_branches)
 from mercato.llm.decontamination import find_leaks
 from mercato.llm.deobfuscation import CharacterModel, restore
 from mercato.llm.license_scan import known_licenses, scan_licenses
@@ -178,8 +179,27 @@ def test_restoring_leaves_plain_text_alone():
 def test_context_tree_is_a_probability():
     texts = [b"abracadabra", b"abrakadabra", b"", b"cadabra"]
     found = [np.unique(g, return_counts=True) for _, g in byte_grams(texts, 3)]
-    tree = ContextTree.build(*found[0], 3, 1)
-    tree.prepare()
+    grams, n = found[0]
+    root = Root.build(*weigh_branches(grams, n, 3)[:3], 3)
     for context in (b"\0\0\0", b"abr", b"zzz", b"zra"):
-        grams = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs((10.0 ** tree.score(grams)).sum() - 1) < 1e-4
+        new = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
+        every = np.union1d(grams, new)
+        counts = np.zeros(len(every), dtype=np.int64)
+        counts[np.searchsorted(every, grams)] = n
+        logs = root.score(every, counts)[np.searchsorted(every, new)]
+        assert abs((10.0 ** logs).sum() - 1) < 1e-4
+
+
+def test_rare_continuations_count_however_few_are_held_in_memory(spark):
+    rng = np.random.default_rng(2)
+    texts = ["the quick brown fox " * 3 + "".join(rng.choice(list("abcdefgh "), 60))
+             for _ in range(60)] + [None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known, new = docs.where("doc_id >= 10"), docs.where("doc_id < 10 or doc_id >= 60")
+    scores = []
+    for common in (0, 200, 1_000_000):
+        tree = fit_context_tree(known, common=common)
+        assert len(tree.common[0]) <= common
+        scores.append([r.log10_probability for r in score_texts(docs, tree).orderBy("doc_id").collect()])
+    assert np.allclose(scores[0], scores[2]) and np.allclose(scores[1], scores[2])
+    assert len(scores[0]) == len(texts) and score_texts(new, tree).count() == 12
