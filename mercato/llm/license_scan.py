@@ -19,9 +19,16 @@ EQUIVALENT = {
     "licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
     "non infringement": "noninfringement", "copyright owner": "copyright holder",
     "per cent": "percent", "favour": "favor", "organisation": "organization",
-    "merchantibility": "merchantability", "whilst": "while",
+    "merchantibility": "merchantability", "whilst": "while", "https": "http",
 }
 
+#: Lines that say whose work it is. A line of a licence may begin with the word copyright, too.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\n©(]*(copyright\b(?![.,;]|\s+(holder|owner|notice|law|and|or|on|of|if|are|interest"
+    r"|disclaimer|resulting|treaty|statement|permission|licen[sc]e|doctrine|the (software|library|program))"
+    r")|\(c\)(?!\s+(you|under|representations)\b)|©|all rights reserved(?=[^\p{L}\n]*$)).*$")
+END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """Lower case without copyright lines, with single spaces for punctuation and one spelling.
@@ -29,18 +36,30 @@ def canonical(text: Column) -> Column:
     NULL becomes the empty text.
     """
     lower = F.lower(F.coalesce(text, F.lit("")))
-    kept = F.regexp_replace(lower, r"(?m)^[^\p{L}\n©(]*(copyright\b|\(c\)|©).*$", "")
+    kept = F.regexp_replace(lower, COPYRIGHT_LINE, "")
     out = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
     for spelling, common in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(common))
     return out
 
 
+def _forms(body: str) -> list[str]:
+    """The text with and without its title and the advice that follows its terms."""
+    whole = [body.strip()]
+    if END in body:
+        terms = body[:body.index(END)].strip()
+        whole += [terms, f"{terms}\n\n{END}"]
+    parts = [x.partition("\n\n") for x in whole]
+    return whole + [rest for title, _, rest in parts if rest and not title.rstrip().endswith(".")]
+
+
 def known_licenses(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
     """Digest and name of each known licence; by default those that come with the library."""
     if texts is None:
         folder = Path(__file__).parent / "licenses"
-        texts = [(p.stem, p.read_text()) for p in sorted(folder.glob("*.txt"))]
+        # What follows a plus sign in a file's name tells versions of the same licence apart.
+        texts = [(p.stem.partition("+")[0], form) for p in sorted(folder.glob("*.txt"))
+                 for form in _forms(p.read_text())]
         texts += [tuple(line.split("\t", 1))
                   for line in (folder / "notices.tsv").read_text().splitlines()]
     known = spark.createDataFrame(texts, "license string, body string")

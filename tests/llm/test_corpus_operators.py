@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -18,6 +20,7 @@ from mercato.llm.packing import fill_sequences, pack, sequences, tokenizer_file
 from mercato.llm.resharding import min_cost_flow, reshard
 from mercato.llm.toxicity import fit_toxicity, score_toxicity
 
+LICENSES = Path(fit_toxicity.__code__.co_filename).parent / "licenses"
 LONG = " ".join(f"w{i * i % 977}" for i in range(6000))
 TEXTS = [None, "", " \n ", "one", "one", LONG, LONG + " tail", "a b c d e f g h", "a b c d e f g h",
          "A B C D E F G H", "é ß \0 x", "<|endoftext|> x y"]
@@ -149,6 +152,22 @@ def test_licenses(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"])}
 
 
+def test_every_common_license_is_known_by_its_whole_text(spark):
+    names = ["Apache-2.0", "Artistic-1.0-Perl", "BSD-2-Clause", "BSD-3-Clause", "BSD-3-Clause+regents",
+             "BSL-1.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "GPL-1.0", "GPL-2.0", "GPL-3.0", "ISC",
+             "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-1.1", "MPL-2.0", "Unlicense", "Zlib"]
+    texts = {x: (LICENSES / f"{x}.txt").read_text() for x in names}
+    docs = {x: "\r\n".join("  " + line for line in t.upper().splitlines()) for x, t in texts.items()}
+    docs["Apache-2.0+terms"] = texts["Apache-2.0"].split("   END OF TERMS")[0]
+    clauses = texts["BSD-3-Clause"].split("<owner>")[1]
+    for width in range(40, 100, 5):  # some of these begin a line with "copyright"
+        docs[f"BSD-3-Clause+{width}"] = "Copyright 2020 Someone\nAll rights reserved.\n\n" + fill(clauses, width)
+    docs["part"] = texts["GPL-3.0"][:20_000]
+    rows = spark.createDataFrame(list(docs.items()), "doc_id string, text string")
+    got = {r.doc_id: r.license for r in scan_licenses(rows, known_licenses(spark)).collect() if r.license}
+    assert got == {x: x.split("+")[0] for x in docs if x != "part"}
+
+
 def test_leaks(spark):
     item = "which of the nine small rivers meets the sea first near the old harbour town. it is the third"
     pad = " ".join(f"f{i}" for i in range(100))
