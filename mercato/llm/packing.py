@@ -15,7 +15,7 @@ import os
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +29,17 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 CONVEX = 2.0
 RATE = 0.5  # how fast a length loses weight as it is covered
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"  # one token, whose id follows those of the rank file
 
 
 @lru_cache(1)
 def _encoder(path: str):
-    """Byte-level BPE from a rank file; special tokens in a text are ordinary text."""
+    """Byte-level BPE from a rank file, with SPECIAL as a token of its own."""
     import tiktoken
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                             special_tokens={SPECIAL: len(ranks)})
 
 
 def piece_lengths(n: int, capacity: int) -> list[int]:
@@ -58,7 +60,7 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int, end: int = 0, key:
         fields = fields.add("ids", T.ArrayType(T.IntegerType()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer).encode_ordinary
+        encode = partial(_encoder(tokenizer).encode, allowed_special="all")
         for batch in batches:
             out = defaultdict(list)
             for k, body in enumerate(batch.column(1)):

@@ -16,7 +16,7 @@ from mercato.llm.decontamination import find_leaks
 from mercato.llm.deobfuscation import CharacterModel, restore
 from mercato.llm.license_scan import known_licenses, scan_licenses
 from mercato.llm.ngram_join import CountTree, similar_groups
-from mercato.llm.packing import fill_sequences, pack, sequences, tokenizer_file
+from mercato.llm.packing import fill_sequences, pack, sequences, tokenize, tokenizer_file
 from mercato.llm.resharding import min_cost_flow, reshard
 from mercato.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -84,7 +84,6 @@ def test_packing_is_an_exact_round_trip(spark, docs):
     from tokenizers import Tokenizer
     path = tokenizer_file()
     plain = Tokenizer.from_file(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     rows = pack(docs, path, 64).orderBy("sequence_id", "offset").collect()
     whole = {r.sequence_id: list(r.ids) for r in sequences(docs, path, 64).collect()}
     ids, end = {}, Counter()
@@ -99,6 +98,17 @@ def test_packing_is_an_exact_round_trip(spark, docs):
     assert len(end) <= -(-sum(end.values()) // 64) + 1
 
 
+def test_special_tokens_are_single_ids(spark):
+    from tokenizers import Tokenizer
+    path = tokenizer_file()
+    plain = Tokenizer.from_file(os.path.join(os.path.dirname(path), "byte_bpe_50k.json"))
+    texts = ["<|endoftext|> x y", "a  <|endoftext|>  b\n<|endoftext|><|endoftext|>", "<|endoftext|", "don't <|END|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.ids for r in tokenize(docs, path, 64, with_ids=True).collect()}
+    assert got[0] == [50256, 2124, 331, 0]
+    assert got == {i: [*plain.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_filling_uses_every_piece():
     rng = np.random.default_rng(1)
     pieces = Counter(rng.integers(1, 129, 30_000).tolist())
