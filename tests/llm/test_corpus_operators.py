@@ -13,7 +13,7 @@ from mercato.llm.chat_format import training_chats
 from mercato.llm.context_tree import (Root, byte_grams, fit_context_tree, score_texts,
                                       weigh_branches)
 from mercato.llm.decontamination import find_leaks
-from mercato.llm.deobfuscation import CharacterModel, restore
+from mercato.llm.deobfuscation import CharacterModel, disguised, restore
 from mercato.llm.license_scan import known_licenses, scan_licenses
 from mercato.llm.ngram_join import CountTree, similar_groups
 from mercato.llm.packing import fill_sequences, pack, sequences, tokenize, tokenizer_file
@@ -205,6 +205,19 @@ def test_restoring_leaves_plain_text_alone():
         assert restore(text, model) == text
 
 
+def test_disguises_at_the_end_and_in_long_runs_are_read():
+    # Disguised words made up for the test.
+    model = CharacterModel({"slut": 5, "piss": 5, "ass": 5, "a": 50, "you": 40, "are": 40, "an": 30,
+                            "idiot": 9, "great": 20, "the": 60, "plain": 20, "text": 20})
+    sentence = " ".join("youareanidiot" * 4)
+    for written, meant in (("slu7", "slut"), ("pi55", "piss"), ("a55", "ass"), ("a$$", "ass"),
+                           ("great!", "great!"), ("idi" + "o" * 60 + "t", "idiot"),
+                           (sentence, " ".join(["you are an idiot"] * 4))):
+        assert restore(written, model) == meant
+        if written != meant:
+            assert disguised(np.frombuffer(f" {written} ".encode(), dtype=np.uint8)).any()
+
+
 def test_context_tree_is_a_probability():
     texts = [b"abracadabra", b"abrakadabra", b"", b"cadabra"]
     found = [np.unique(g, return_counts=True) for _, g in byte_grams(texts, 3)]
