@@ -155,8 +155,12 @@ class TableStore:
         return c[-1].info if c else None
 
     def commit(self, name: str, op: str, paths: list[str], schema: T.StructType,
-               info: dict | None = None) -> int:
-        """Publish ``paths`` as the new content (replace) or extra content (append)."""
+               info: dict | None = None, after: int | None = None) -> int:
+        """Publish ``paths`` as the new content (replace) or extra content (append).
+
+        With ``after``, the commit fails unless the table's last commit is still that one, so a
+        change worked out from one version never hides another job's commit.
+        """
         if op not in ("replace", "append"):
             raise ValueError(op)
         body = json.dumps({"op": op, "paths": list(paths), "schema": schema.json(),
@@ -165,6 +169,8 @@ class TableStore:
         while True:
             existing = self.commits(name)
             seq = existing[-1].seq + 1 if existing else 0
+            if after is not None and seq != after + 1:
+                raise RuntimeError(f"table {name} was changed by another job; run the merge again")
             if self.fs.create_new(f"{log_dir}/{seq:020d}.json", body):
                 return seq
 
@@ -180,6 +186,11 @@ class TableStore:
             paths.extend(c.paths)
         return paths, T.StructType.fromJson(json.loads(commits[-1].schema))
 
+    def files(self, name: str) -> list[str]:
+        """The data files of the table as it is now."""
+        return [f for path in self.current(name)[0] for f, *_ in self.fs.list_files(path)
+                if f.endswith(".parquet")]
+
     def read(self, name: str) -> DataFrame:
         paths, schema = self.current(name)
         if not paths:
