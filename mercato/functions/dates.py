@@ -44,3 +44,9 @@ def ntz_text(c) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` of a zone-less timestamp, without consulting
     the session time zone."""
     return F.substring(_col(c).cast("string"), 1, 19)
+
+
+def epoch_micros(c) -> Column:
+    """Microseconds of a zone-less timestamp since 1970 began, without the session time zone."""
+    days = F.datediff(F.to_date(_col(c)), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * F.lit(86_400_000_000) + _micros_of_day(_col(c))

@@ -6,13 +6,18 @@ the shared work folder; later jobs read the published tables.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.operators.cleaning import clean_locations, dedupe_keep_first, fold_city_names
 from mercato.plans import categories as C
-from mercato.plans import insights
+from mercato.plans import forecast, insights
+from mercato.plans import deliveries as D
 from mercato.plans import models as M
+from mercato.plans import people as B
+from mercato.plans import products as P
 from mercato.plans import reports as R
 from mercato.plans import views as V
 from mercato.plans.catalog import register_dashboard_views, snapshot, view_row_counts
@@ -74,6 +79,13 @@ repeat_buyer_categories = _on_stored(R.repeat_buyer_categories)
 payment_installments_by_value = _on_stored(R.payment_installments_by_value)
 seller_region_reach = _on_stored(R.seller_region_reach)
 
+customer_value_scores = _on_stored(B.customer_value_scores)
+products_bought_together = _on_stored(P.products_bought_together)
+nearest_seller_alternatives = _on_stored(P.nearest_seller_alternatives)
+price_change_since_last_sale = _on_stored(P.price_change_since_last_sale)
+orders_in_transit_peak = _on_stored(D.orders_in_transit_peak)
+review_words_by_category = _on_stored(P.review_words_by_category)
+
 
 # ------------------------------------------------------------ snapshots ---
 def customer_first_order(spark: SparkSession, raw_dir: str, refresh: bool = False) -> DataFrame:
@@ -267,3 +279,16 @@ def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     model = M.train_review_score(t)
     model.save(output_store(spark, raw_dir).new_data_path("review_score_model"))
     return M.score_review_score(model, t)
+
+
+FORECAST_START = date(2019, 1, 1)
+
+
+def regional_revenue_forecast(spark: SparkSession, raw_dir: str,
+                              start: date = FORECAST_START) -> DataFrame:
+    """Train the revenue model on orders before ``start``, save it, and forecast the next six months
+    of every region."""
+    model = forecast.train_revenue_model(stored_tables(spark, raw_dir), start)
+    output_store(spark, raw_dir).write("regional_revenue_model", spark.createDataFrame(
+        model.rows(), "parameter string, of string, value double"))
+    return forecast.forecast_revenue(spark, model)

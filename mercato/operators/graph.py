@@ -9,18 +9,10 @@ shared folder, which keeps lineage short.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import work_dir
-
-
-def _written(df: DataFrame) -> DataFrame:
-    path = f"{work_dir(df.sparkSession)}/links-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from mercato.session import written
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
@@ -47,11 +39,11 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     """
     pairs = (links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
              .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
-    pairs = _written(pairs.distinct())
+    pairs = written(pairs.distinct())
     alone = pairs.where(F.col("a") == F.col("b")).select("a", "b")
     stars, before = pairs.where(F.col("a") != F.col("b")), None
     while True:
-        stars = _written(_star(_star(stars, large=True), large=False))
+        stars = written(_star(_star(stars, large=True), large=False))
         state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(
             F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
         if state == before:

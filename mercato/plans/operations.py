@@ -162,7 +162,7 @@ def union_parent_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
 # -------------------------------------------------------------- scalars ---
 def haversine_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Metres between the seller's and the customer's location of each item."""
-    d = V.item_details(_t(spark, raw_dir))
+    d = V.item_details(_t(spark, raw_dir), categories=False, scores=False)
     return d.select("order_id", "order_item_id",
                     haversine_m("seller_lat", "seller_lng", "customer_lat", "customer_lng")
                     .alias("metres"))

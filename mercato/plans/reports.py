@@ -82,7 +82,7 @@ def seller_revenue_ranking(t: Tables, k: int = 5) -> DataFrame:
 def distance_by_state_pair(t: Tables) -> DataFrame:
     """Mean and largest seller-to-customer distance, items and mean freight
     per (seller state, customer state)."""
-    details = V.item_details(t).where(F.col("distance").isNotNull())
+    details = V.item_details(t, categories=False, scores=False).where(F.col("distance").isNotNull())
     places = V.zip_places(t)
     s = places.select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
                       F.col("geolocation_state").alias("seller_state"))
@@ -252,7 +252,8 @@ def delivery_days_by_distance_band(t: Tables) -> DataFrame:
     km = F.col("distance")
     band = (F.when(km < 100, "0-100").when(km < 500, "100-500").when(km < 1000, "500-1000")
             .when(km.isNotNull(), "1000+"))
-    placed = V.item_details(t).select("order_id", band.alias("distance_band")).distinct()
+    placed = (V.item_details(t, categories=False, scores=False)
+              .select("order_id", band.alias("distance_band")).distinct())
     done = "order_delivered_customer_date"
     orders = t["market_orders"].where(F.col(done).isNotNull()).select(
         "order_id", (seconds_between(done, "order_purchase_timestamp") / 86400).alias("days"),

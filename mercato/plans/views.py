@@ -59,25 +59,26 @@ def order_scores(t: Tables) -> DataFrame:
 
 
 # ----------------------------------------------------------------- Q1 ---
-def item_details(t: Tables) -> DataFrame:
+def item_details(t: Tables, categories: bool = True, scores: bool = True) -> DataFrame:
     """Every stored item with category, both parties' zip and coordinates,
-    the distance between them in km and the order's mean review score."""
+    the distance between them in km and the order's mean review score.
+
+    Without ``categories`` or ``scores`` these are NULL and their joins are left out."""
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(places_for(t, "customer", {"geolocation_lat": "customer_lat",
                                                    "geolocation_lng": "customer_lng"}),
                        "customer_zip_code_prefix", "left"))
     orders = (t["market_orders"].select("order_id", "customer_id")
-              .join(customers, "customer_id", "left")
-              .join(order_scores(t), "order_id", "left")
-              .drop("customer_id"))
+              .join(customers, "customer_id", "left").drop("customer_id"))
+    orders = (orders.join(order_scores(t), "order_id", "left") if scores
+              else orders.withColumn("score_moy", F.lit(None).cast("double")))
     sellers = small_side(
         t["sellers"].select("seller_id", "seller_zip_code_prefix")
         .join(places_for(t, "seller", {"geolocation_lat": "seller_lat",
                                         "geolocation_lng": "seller_lng"}),
               "seller_zip_code_prefix", "left"), known_rows=known_rows(t["sellers"]))
-    products = t["products"].select("product_id", "product_category_name")
     items = t["order_items"].select(*ITEM_COLUMNS)
-    out = (items.join(products, "product_id", "left")
+    out = (_with_category(items, t, categories)
            .join(sellers, "seller_id", "left")
            .join(orders, "order_id", "left"))
     return out.select(

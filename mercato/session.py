@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +55,10 @@ def work_dir(spark: SparkSession) -> str:
     path = tempfile.mkdtemp(prefix="mercato-")
     sc.setCheckpointDir(path)
     return sc.getCheckpointDir().rstrip("/")
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a frame to the shared folder and read it back, so that what follows starts from files."""
+    path = f"{work_dir(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
