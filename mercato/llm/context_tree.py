@@ -28,7 +28,10 @@ from mercato.llm.word_frequencies import fit_word_frequencies, score_words
 
 DEPTH = 5
 TOP = 2  # bytes of context in the root of the tree
-COMMON = 1_000_000  # n-grams whose probability every task holds; the others are looked up by a join
+COMMON = 2_000_000  # most n-grams whose probability every task holds; a join looks up the others
+#: Share of the text from which an n-gram counts as common. As it is a share, the part of the text that
+#: the join handles stays alike however much text there is.
+COMMON_SHARE = 2.0 ** -24
 STEP = 1 << 22
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -344,17 +347,19 @@ def fit_context_tree(docs: DataFrame, text: str = "text", depth: int = DEPTH,
     `common` bounds the n-grams whose probability every task holds, not those that count.
     """
     counts = stored(count_grams(docs, text, depth))
-    sizes = {r.p: r["count"] for r in counts.groupBy(
-        F.floor(F.log2("n")).cast("int").alias("p")).count().collect()}
+    sizes = {r.p: (r.grams, r.n) for r in counts.groupBy(
+        F.floor(F.log2("n")).cast("int").alias("p")).agg(
+        F.count("*").alias("grams"), F.sum("n").alias("n")).collect()}
     power = max(sizes, default=0) + 1
-    while power > 0 and sum(c for p, c in sizes.items() if p >= power - 1) <= common:
+    while power > 0 and sum(c for p, (c, _) in sizes.items() if p >= power - 1) <= common:
         power -= 1
+    least = max(2 ** power, COMMON_SHARE * sum(n for _, n in sizes.values()))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for grams, n in _whole_branches(batches):
             grams, n = _summed(grams, n)
             short, total, sums, alone = weigh_branches(grams, n, depth)
-            often = n >= 2 ** power
+            often = n >= least
             for inner, keys, count, values in ((True, short, total.astype(np.int64), sums),
                                                (False, grams[often], n[often], alone[often])):
                 yield pa.RecordBatch.from_arrays(
