@@ -32,7 +32,7 @@ COMMON = 2_000_000  # most n-grams whose probability every task holds; a join lo
 #: Share of the text from which an n-gram counts as common. As it is a share, the part of the text that
 #: the join handles stays alike however much text there is.
 COMMON_SHARE = 2.0 ** -24
-STEP = 1 << 22
+STEP = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
