@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.columns import bound
-from mercato.llm.storage import read_table, shared_folder
+from mercato.llm.storage import kept_folder, read_table
 
 
 @dataclass(frozen=True)
@@ -43,24 +43,24 @@ RULES = (
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
 )
 BASE_KINDS = ("assign", "access", "hex")
-LEDGER_SCHEMA = ("blob binary, scanned array<string>, "
-                 "found array<struct<start:int, rank:int, end:int, kind:string>>")
+PLACES = "array<struct<start:int, end:int, rule:string>>"
+LEDGER_SCHEMA = f"blob binary, scanned array<string>, found {PLACES}"
+FOUND = "array<struct<start:int, rank:int, end:int, kind:string>>"
 
 
-def _found(text: Column, rule: Rule, rank: int) -> Column:
+def _found(text: Column, rule: Rule) -> Column:
     """Places of one rule's matches. The text between matches gives their offsets."""
     pattern = F.lit(rule.pattern)
     sizes = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("hit"),
         F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("part"))
-    none = F.array().cast("array<struct<start:int, rank:int, end:int, kind:string>>")
+    none = F.array().cast(PLACES)
 
     def step(state: Column, x: Column) -> Column:
         start = state["at"] + x["gap"]
         end = start + F.coalesce(x["hit"], F.lit(0))
-        here = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                                F.lit(rule.kind).alias("kind")))
+        here = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(rule.key).alias("rule")))
         return F.struct(end.alias("at"),
                         F.when(x["part"] >= rule.least, F.concat(state["found"], here))
                         .otherwise(state["found"]).alias("found"))
@@ -79,7 +79,7 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
 
     A missing ledger is created. Rules with a new version are run on known texts again, the others
     are not. NULL texts count as empty. The returned frame has one row per text of the ledger with
-    the findings of the given rules.
+    findings of just the given rules at their versions, each once, however many runs have scanned it.
     """
     spark = versions.sparkSession
     keys = F.array(*(F.lit(r.key) for r in rules))
@@ -97,15 +97,23 @@ def update_ledger(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
                    "array<string>"))))
                .where(F.size("due") > 0))
     found = F.flatten(F.array(*(
-        F.when(F.array_contains("due", r.key), _found(F.col("text"), r, i))
-        .otherwise(F.array().cast("array<struct<start:int, rank:int, end:int, kind:string>>"))
-        for i, r in enumerate(rules))))
+        F.when(F.array_contains("due", r.key), _found(F.col("text"), r)).otherwise(
+            F.array().cast(PLACES)) for r in rules)))
     (due.select("blob", F.col("due").alias("scanned"), found.alias("found"))
      .write.mode("append").parquet(ledger))
-    current = spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    kinds = F.array(*(F.lit(r.kind) for r in rules))
+
+    def ranked(x: Column) -> Column:
+        place = F.array_position(keys, x["rule"]).cast("int")
+        return F.struct(x["start"].alias("start"), (place - 1).alias("rank"), x["end"].alias("end"),
+                        F.element_at(kinds, place).alias("kind"))
+
+    asked = F.filter("found", lambda x: F.array_contains(keys, x["rule"]))
     # A text has one ledger row per run that scanned it: few, however many rows hold the text.
-    return (current.where(F.arrays_overlap("scanned", keys) & (F.size("found") > 0))
-            .groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found")))
+    return (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+            .select("blob", asked.alias("found")).where(F.size("found") > 0)
+            .groupBy("blob").agg(F.array_sort(F.array_distinct(F.transform(
+                F.flatten(F.collect_list("found")), ranked))).alias("found")))
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULES,
@@ -113,14 +121,13 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     """Every row of `versions` with `found`: its secrets as (start, rank, end, kind).
 
     Offsets count code points, the end is exclusive. Rows without secrets, with an empty or with a
-    NULL text have an empty list. Copies of a text are scanned once and all get its findings. A
-    column of `versions` named found is replaced.
+    NULL text have an empty list. Copies of a text are scanned once and all get its findings. Texts
+    of any length are scanned whole. A column of `versions` named found is replaced.
     """
     found = update_ledger(versions, ledger, rules, text)
     return (versions.drop("found").withColumn("_blob", _blob(F.col(text)))
             .join(found.select(F.col("blob").alias("_blob"), "found"), "_blob", "left").drop("_blob")
-            .withColumn("found", F.coalesce("found", F.array().cast(
-                found.schema["found"].dataType))))
+            .withColumn("found", F.coalesce("found", F.array().cast(FOUND))))
 
 
 def _listed(found: Column) -> Column:
@@ -143,9 +150,12 @@ def redact(text: Column, found: Column, mark: str = "[SECRET]") -> Column:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in all documents: counts per kind, a digest of the basic kinds' places, all places."""
+    """Secrets in all documents: counts per kind, a digest of the basic kinds' places, all places.
+
+    The ledger stays in the shared folder, so a later run scans only texts that no run has seen.
+    """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    scanned = scan_versions(docs, shared_folder(spark))
+    scanned = scan_versions(docs, kept_folder(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
     base = F.filter("found", lambda x: x["kind"].isin(*BASE_KINDS))
     return scanned.select(

@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mercato.session import work_dir
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name under `spark.checkpoint.dir`.
-
-    A session without that setting is taken for a local one and gets a private temporary folder,
-    which is then set for the rest of the session.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("mercato.llm.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="mercato-llm-")
-        spark.conf.set("mercato.llm.dir", root)
-    return f"{root.rstrip('/')}/llm-{uuid.uuid4().hex}"
+    """A new folder name under the session's shared folder."""
+    return kept_folder(spark, uuid.uuid4().hex)
+
+
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """The folder of this name, the same one in every run that has the same shared folder."""
+    return f"{work_dir(spark)}/llm-{name}"
 
 
 def stored(df: DataFrame, folder: str | None = None) -> DataFrame:
