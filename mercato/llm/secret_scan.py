@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.columns import bound
-from mercato.llm.storage import kept_folder, read_table
+from mercato.llm.storage import kept_folder, read_table, stored
 
 
 @dataclass(frozen=True)
@@ -124,7 +124,8 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     NULL text have an empty list. Copies of a text are scanned once and all get its findings. Texts
     of any length are scanned whole. A column of `versions` named found is replaced.
     """
-    found = update_ledger(versions, ledger, rules, text)
+    # Written, as it is small and a join can then split the rows of a text with very many copies.
+    found = stored(update_ledger(versions, ledger, rules, text))
     return (versions.drop("found").withColumn("_blob", _blob(F.col(text)))
             .join(found.select(F.col("blob").alias("_blob"), "found"), "_blob", "left").drop("_blob")
             .withColumn("found", F.coalesce("found", F.array().cast(FOUND))))
