@@ -1,7 +1,7 @@
 """Referential integrity: primary-key checks, orphan quarantine and repair.
 
 Everything is a join or an aggregation: parent keys are de-duplicated and
-joined to the child (broadcast when their size is checked to be small),
+joined to the child (broadcast when they turn out small at run time),
 primary keys are counted with a partial aggregation. NULL key parts never
 match a parent, as with SQL ``=``.
 """
@@ -35,7 +35,8 @@ def check_keys(child: DataFrame, checks: list[KeyCheck]) -> DataFrame:
     flags = []
     for i, chk in enumerate(checks):
         flag = f"__fk{i}"
-        out = flag_matches(out, chk.parent, list(chk.columns), list(chk.parent_columns), flag)
+        out = flag_matches(out, chk.parent, list(chk.columns), list(chk.parent_columns), flag,
+                           check_size=False)
         flags.append((flag, chk.name))
     failed = F.lit(None).cast("string")
     for flag, name in reversed(flags):
@@ -60,7 +61,7 @@ def nullify_orphans(child: DataFrame, column: str, parent: DataFrame, parent_col
     With ``flag``, also add a boolean column telling which rows lost a value.
     """
     tmp = "__match"
-    out = flag_matches(child, parent, [column], [parent_column], tmp)
+    out = flag_matches(child, parent, [column], [parent_column], tmp, check_size=False)
     if flag:
         out = out.withColumn(flag, F.col(column).isNotNull() & ~F.col(tmp))
     return out.withColumn(column, F.when(F.col(tmp), F.col(column))).drop(tmp) \
@@ -72,11 +73,11 @@ def pk_violations(df: DataFrame, table_name: str, key: list[str]) -> DataFrame:
 
     One row per such key (NULLs grouped together): ``key_values`` as text in
     key order, ``n_rows`` and ``n_versions`` (distinct whole rows, so 1 means
-    the rows are exact repeats). Two partial aggregations: exact repeats
-    collapse before the shuffle on the key.
+    the rows are exact repeats). Rows are told apart by a digest of all columns
+    and of which are NULL, so only keys and digests are shuffled.
     """
-    cols = df.columns
-    versions = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    digest = F.xxhash64(*df.columns, *(F.col(c).isNull() for c in df.columns))
+    versions = (df.groupBy(*key, digest.alias("__digest")).agg(F.count(F.lit(1)).alias("__copies"))
                 .groupBy(*key)
                 .agg(F.sum("__copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")))
     has_null = ~all_not_null(key)

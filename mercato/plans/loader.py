@@ -6,7 +6,8 @@ Per table, in parent-before-child order:
    for the location table reduce raw points to one clean row per zip prefix;
 2. conform to the declared columns and types, failing on values that do not
    fit;
-3. collapse exact repeated rows (a partial aggregation that also counts them);
+3. collapse exact repeated rows to one per primary key, counting them in the
+   same aggregation;
 4. reject rows whose primary key has a NULL part or is shared with a
    different row;
 5. check foreign keys, in declared order, against the parent rows stored by
@@ -123,48 +124,80 @@ def prepare(spec: TableSpec, raw: DataFrame) -> DataFrame:
     return conform(df, spec)
 
 
-def _same_rows(cols: list[str], left: DataFrame, right: DataFrame):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
+#: Reason of the one row that stands for a key with several versions; see :func:`key_versions`.
+SEVERAL = "several versions"
+
+
+def _batch_part(existing: DataFrame, rows: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``rows``: a batch is small beside the table."""
+    return existing.join(rows.select(*key).distinct(), key, "left_semi")
+
+
+def key_versions(spec: TableSpec, rows: DataFrame, keys: DataFrame,
+                 existing: DataFrame | None = None) -> DataFrame:
+    """Every different row of ``rows`` that holds one of ``keys``, with ``_copies``, but for rows that
+    are stored already."""
+    cols, pk = spec.column_names, spec.primary_key
+    found = rows.join(keys.select(*pk), pk, "left_semi").select(*cols)
+    out = found.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    if existing is not None:
+        old = _batch_part(existing, found, pk).select(F.struct(*cols).alias("_old"))
+        out = out.join(old, F.struct(*cols).eqNullSafe(F.col("_old")), "left_anti")
+    return out
+
+
+def _one_per_key(spec: TableSpec, rows: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """One row per key, with ``_copies`` and ``_reason``.
+
+    Copies of a row meet in one aggregation, which combines them before the shuffle. A digest that
+    also covers which columns are NULL tells keys whose rows differ.
+    """
+    cols, pk = spec.column_names, spec.primary_key
+    digest = F.xxhash64(*cols, *(F.col(c).isNull() for c in cols))
+    out = (rows.groupBy(*pk).agg(
+        F.min(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("_copies"),
+        F.min(digest).alias("_low"), F.max(digest).alias("_high")))
+    reason = F.when(F.col("_low") != F.col("_high"), SEVERAL)
+    if existing is not None:
+        old = _batch_part(existing, rows, pk).select(*pk, F.struct(*cols).alias("_old"))
+        out = (out.join(old, pk, "left")
+               .where((F.col("_low") != F.col("_high")) | ~F.col("_old").eqNullSafe(F.col("_row"))))
+        reason = F.coalesce(reason, F.when(F.col("_old").isNotNull(), "primary_key"))
+    return out.withColumn("_reason", reason).select("_row.*", "_copies", "_reason")
 
 
 def classify(spec: TableSpec, rows: DataFrame, parents: dict[str, DataFrame],
              policy: str | None = None, existing: DataFrame | None = None,
-             parent_rows: dict[str, int] | None = None) -> DataFrame:
+             parent_rows: dict[str, int] | None = None, all_versions: bool = True) -> DataFrame:
     """Distinct rows of ``rows`` with ``_copies``, ``_reason`` (NULL when the
     row is stored) and ``_nullified``.
 
     ``parents`` holds the stored rows of every parent table of this run and
     ``parent_rows`` their row counts where known (they decide broadcasts).
     With ``existing`` (rows already stored), rows equal to a stored row are
-    dropped and keys already stored count as taken.
+    dropped and keys already stored count as taken. Without ``all_versions``,
+    a key whose rows differ has one row, with the reason ``SEVERAL``, and the
+    input is read only once.
     """
     cols = spec.column_names
     pk = spec.primary_key
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    if existing is not None:
-        old = existing.select(*cols)
-        distinct = distinct.join(old, _same_rows(cols, distinct, old), "left_anti")
     if pk:
         key_ok = all_not_null(pk)
-        keyed = distinct.where(key_ok)
-        versions = keyed.groupBy(*pk).agg(F.count(F.lit(1)).alias("_versions"))
-        keyed = keyed.join(versions, pk, "inner")
-        if existing is not None:
-            keyed = flag_matches(keyed, existing, pk, pk, "_taken")
-            keyed = keyed.withColumn("_versions", F.when(F.col("_taken"), F.lit(2))
-                                     .otherwise(F.col("_versions"))).drop("_taken")
-        keyed = (keyed
-                 .withColumn("_reason", F.when(F.col("_versions") > 1, F.lit("primary_key")))
-                 .drop("_versions"))
+        out = _one_per_key(spec, rows.where(key_ok), existing)
+        if all_versions:
+            several = F.coalesce(F.col("_reason") == SEVERAL, F.lit(False))
+            versions = key_versions(spec, rows, out.where(several), existing)
+            out = out.where(~several).unionByName(
+                versions.withColumn("_reason", F.lit("primary_key")))
         # Rows with a NULL key part skip the key shuffle: they are rejected.
-        unkeyed = distinct.where(~key_ok).withColumn("_reason", F.lit("primary_key"))
-        out = keyed.unionByName(unkeyed)
+        unkeyed = rows.where(~key_ok).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        out = out.unionByName(unkeyed.withColumn("_reason", F.lit("primary_key")))
     else:
-        out = distinct.withColumn("_reason", F.lit(None).cast("string"))
+        out = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        if existing is not None:
+            old = existing.select(F.struct(*cols).alias("_old"))
+            out = out.join(old, F.struct(*cols).eqNullSafe(F.col("_old")), "left_anti")
+        out = out.withColumn("_reason", F.lit(None).cast("string"))
     out = out.withColumn("_nullified", F.lit(False))
     on_orphan = policy or spec.on_orphan
     for i, fk in enumerate(spec.foreign_keys):
@@ -210,15 +243,26 @@ def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[st
     rows = prepare(spec, raw)
     if recheck is not None:
         rows = rows.unionByName(recheck.select(*spec.column_names))
-    classified = classify(spec, rows, parents, policy, existing, parent_rows)
+    classified = classify(spec, rows, parents, policy, existing, parent_rows, all_versions=False)
     stored = F.col("_reason").isNull()
     # The staged files carry two bookkeeping columns (input copies and the
     # nullified flag); the published schema leaves them out.
     (classified
      .select(*spec.column_names, F.col("_copies").cast("bigint").alias("_copies"),
              (stored & F.col("_nullified")).alias("_nullified"),
-             F.when(stored, F.lit("stored")).otherwise(F.lit("rejected")).alias(OUTCOME))
+             F.when(stored, F.lit("stored")).when(F.col("_reason") == SEVERAL, "several")
+             .otherwise(F.lit("rejected")).alias(OUTCOME))
      .write.partitionBy(OUTCOME).parquet(path))
+    fs = TableStore(spark, path).fs
+    stored_path = f"{path}/{OUTCOME}=stored"
+    rejected_path = f"{path}/{OUTCOME}=rejected"
+    several_path = f"{path}/{OUTCOME}=several"
+    if fs.exists(several_path):
+        # Keys whose rows differ are rare. Only now are all their rows read.
+        (key_versions(spec, rows, spark.read.schema(spec.schema).parquet(several_path), existing)
+         .select(*spec.column_names, F.col("_copies").cast("bigint").alias("_copies"),
+                 F.lit(False).alias("_nullified"))
+         .write.mode("append").parquet(rejected_path))
     written = T.StructType(spec.schema.fields + [
         T.StructField("_copies", T.LongType()), T.StructField("_nullified", T.BooleanType()),
         T.StructField(OUTCOME, T.StringType())])
@@ -230,9 +274,6 @@ def stage(spark: SparkSession, spec: TableSpec, raw: DataFrame, parents: dict[st
              "rows_loaded": int(st.rows if st else 0),
              "rows_rejected": int(rj.rows if rj else 0),
              "keys_nullified": int(st.nullified if st else 0)}
-    fs = TableStore(spark, path).fs
-    stored_path = f"{path}/{OUTCOME}=stored"
-    rejected_path = f"{path}/{OUTCOME}=rejected"
     if not fs.exists(stored_path):
         spark.createDataFrame([], spec.schema).write.parquet(stored_path)
     return Staged(spec.name, stored_path, rejected_path if fs.exists(rejected_path) else None,
