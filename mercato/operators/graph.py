@@ -31,6 +31,15 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     return moved.where(F.col("a") != F.col("b")).distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Every node points to one other node, which itself points to none."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.max("end.into").alias("into"))
+    return nodes.where((F.col("out") > 1) | (F.col("out") > 0) & (F.col("into") > 0)).isEmpty()
+
+
 def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
     """(node, component) for every node of the links; the component is its smallest node.
 
@@ -41,14 +50,9 @@ def component_roots(links: DataFrame, a: str, b: str) -> DataFrame:
              .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")))
     pairs = written(pairs.distinct())
     alone = pairs.where(F.col("a") == F.col("b")).select("a", "b")
-    stars, before = pairs.where(F.col("a") != F.col("b")), None
-    while True:
+    stars = pairs.where(F.col("a") != F.col("b"))
+    while not _settled(stars):
         stars = written(_star(_star(stars, large=True), large=False))
-        state = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(
-            F.xxhash64("b", "a").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
     roots = stars.select("b").distinct().select("b", "b")
     return (stars.union(roots).union(alone).toDF("node", "component")
             .groupBy("node").agg(F.min("component").alias("component")))
