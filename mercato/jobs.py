@@ -277,7 +277,7 @@ def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     save it, and score the later reviews."""
     t = stored_tables(spark, raw_dir)
     model = M.train_review_score(t)
-    model.save(output_store(spark, raw_dir).new_data_path("review_score_model"))
+    model.write().save(output_store(spark, raw_dir).new_data_path("review_score_model"))
     return M.score_review_score(model, t)
 
 

@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,8 +43,7 @@ def purchase_features(t: Tables) -> DataFrame:
         F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("price"),
         F.sum("freight_value").alias("freight"),
         F.countDistinct("seller_id").alias("n_sellers"),
-        F.first("seller_state", ignorenulls=True).alias("seller_state"),
-        F.first("seller_region", ignorenulls=True).alias("seller_region"),
+        F.min("seller_state").alias("seller_state"), F.min("seller_region").alias("seller_region"),
         F.avg("s_lat").alias("s_lat"), F.avg("s_lng").alias("s_lng"))
     customers = (t["customers"].select("customer_id", "customer_zip_code_prefix")
                  .join(cplaces, "customer_zip_code_prefix", "left"))
@@ -117,73 +115,38 @@ def score_late_delivery(model: PipelineModel, t: Tables) -> DataFrame:
 
 # --------------------------------------------------------- review score ---
 def review_examples(t: Tables) -> DataFrame:
-    f = _with_derived(purchase_features(t))
-    d, p = "order_delivered_customer_date", "order_purchase_timestamp"
-    f = f.select(
-        "*",
-        F.coalesce(seconds_between(d, "order_estimated_delivery_date") / 86400.0,
-                   F.lit(-99.0)).alias("late_days"),
-        F.coalesce(seconds_between(d, p) / 86400.0, F.lit(-1.0)).alias("delivery_days"),
-        F.col(d).isNull().cast("double").alias("not_delivered"),
-        F.col("order_approved_at").isNull().cast("double").alias("not_approved"),
-        F.coalesce(seconds_between("order_delivered_carrier_date", p) / 86400.0,
-                   F.lit(-1.0)).alias("carrier_days"),
-        F.coalesce("order_status", F.lit("?")).alias("status"))
-    r = t["order_reviews"].select("review_id", "order_id", "review_score")
-    return r.join(f, "order_id", "inner").withColumn("label", F.col("review_score").cast("double"))
-
-
-# The delivery experience: how late it arrived and how far the order got.
-REVIEW_NUMERIC = ["late_days", "not_delivered", "not_approved"]
-
-
-class ReviewScoreModel:
-    """A regression tree whose leaves predict the median training score of
-    the examples they hold, which minimizes absolute error within a leaf.
-
-    The tree (an MLlib pipeline) finds segments of similar delivery
-    experience; the leaf medians are a small table computed with an
-    approximate percentile per leaf.
-    """
-
-    def __init__(self, tree: PipelineModel, medians: DataFrame):
-        self.tree, self.medians = tree, medians
+    """One row per stored review with its order's delivery experience: days past the promised date (0
+    if in time) and whether it arrived at all."""
+    p, d = "order_purchase_timestamp", "order_delivered_customer_date"
+    late = seconds_between(d, "order_estimated_delivery_date") / 86400.0
+    orders = t["market_orders"].select(
+        "order_id", p, F.coalesce(F.greatest(late, F.lit(0.0)), F.lit(0.0)).alias("late_days"),
+        F.col(d).isNull().cast("double").alias("not_delivered"))
+    return (t["order_reviews"].select("review_id", "order_id", "review_score")
+            .join(orders, "order_id").withColumn("label", F.col("review_score").cast("double")))
+
+
+def train_review_score(t: Tables) -> PipelineModel:
+    """Chances of each score by multinomial logistic regression. So few features leave little to learn
+    by heart, which matters where late deliveries are few."""
+    train = review_examples(t).where(F.col("order_purchase_timestamp") < _cut())
+    lr = LogisticRegression(labelCol="label", featuresCol="features", family="multinomial",
+                            maxIter=200, regParam=0.01)
+    return _pipeline(["late_days", "not_delivered"], [], lr, one_hot=False).fit(train)
 
-    def save(self, path: str) -> None:
-        self.tree.write().save(f"{path}/tree")
-        self.medians.write.parquet(f"{path}/leaf_medians")
 
-    def predict(self, examples: DataFrame) -> DataFrame:
-        leaves = self.tree.transform(examples)
-        return leaves.join(F.broadcast(self.medians), "leaf", "left")
+def score_review_score(model: PipelineModel, t: Tables) -> DataFrame:
+    """The median of the predicted scores, which makes the least absolute error."""
+    test = review_examples(t).where(F.col("order_purchase_timestamp") >= _cut())
 
+    def step(state, chance):
+        total = state["total"] + chance
+        return F.struct(total.alias("total"),
+                        (state["below"] + (total < 0.5).cast("int")).alias("below"))
 
-def train_review_score(t: Tables) -> ReviewScoreModel:
-    train = review_examples(t).where(F.col("order_purchase_timestamp") < _cut())
-    n = train.count()
-    tree = DecisionTreeRegressor(labelCol="label", featuresCol="features", leafCol="leaf",
-                                 maxDepth=5, minInstancesPerNode=max(20, n // 200), maxBins=128)
-    fitted = _pipeline(REVIEW_NUMERIC, ["status"], tree, one_hot=False).fit(train)
-    overall = float(train.agg(F.percentile_approx("label", 0.5, 10000)).first()[0])
-    # A tree of depth 5 has at most 32 leaves: the median table is tiny. A
-    # leaf keeps its own median only where that cuts the absolute error of
-    # its training rows by a tenth against the overall median; otherwise the
-    # difference is likely noise of a small leaf.
-    leaves = fitted.transform(train)
-    medians = leaves.groupBy("leaf").agg(
-        F.percentile_approx("label", 0.5, 10000).cast("double").alias("own"))
-    errors = (leaves.join(medians, "leaf")
-              .groupBy("leaf", "own")
-              .agg(F.sum(F.abs(F.col("label") - F.col("own"))).alias("own_err"),
-                   F.sum(F.abs(F.col("label") - F.lit(overall))).alias("overall_err")))
-    chosen = errors.select("leaf", F.when(F.col("own_err") <= 0.9 * F.col("overall_err"),
-                                          F.col("own")).otherwise(F.lit(overall))
-                           .alias("leaf_median"))
-    return ReviewScoreModel(fitted, chosen)
-
-
-def score_review_score(model: ReviewScoreModel, t: Tables) -> DataFrame:
-    test = review_examples(t).where(F.col("order_purchase_timestamp") >= _cut())
-    pred = F.least(F.greatest(F.coalesce(F.col("leaf_median"), F.col("prediction")), F.lit(1.0)),
-                   F.lit(5.0))
-    return model.predict(test).select("review_id", "order_id", pred.alias("predicted_score"))
+    # The vector begins with the chance of a score of 0.
+    median = F.aggregate(vector_to_array("probability"), F.struct(
+        F.lit(0.0).alias("total"), F.lit(0).alias("below")), step)["below"]
+    return model.transform(test).select(
+        "review_id", "order_id",
+        F.least(F.greatest(median, F.lit(1)), F.lit(5)).cast("double").alias("predicted_score"))

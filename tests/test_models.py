@@ -1,6 +1,7 @@
 """Held-out quality of the learned predictions on the sf0.01 tables."""
 
 import bisect
+import math
 import os
 
 import pytest
@@ -44,4 +45,18 @@ def test_review_score_beats_the_median(spark, mid_dir):
     assert rows and all(1.0 <= r.predicted_score <= 5.0 for r in rows)
     mae = sum(abs(r.predicted_score - r.label) for r in rows) / len(rows)
     base = sum(abs(median - r.label) for r in rows) / len(rows)
-    assert mae < base
+    assert mae <= 0.98 * base
+
+
+def test_revenue_forecast_beats_last_year(spark, mid_dir):
+    """Its error against that of repeating last year's months, with an allowance for chance."""
+    got = {(r.date_truncated, r.region): r.forecast_revenue
+           for r in jobs.regional_revenue_forecast(spark, mid_dir).collect()}
+    assert len(got) == 30 and all(0 <= x < math.inf for x in got.values())
+    actual = {(r.date_truncated, r.region): (r.total, r.squares) for r in jobs.regional_sales(
+        spark, mid_dir).groupBy("date_truncated", "region").agg(
+        F.sum("price").alias("total"), F.sum(F.col("price") ** 2).alias("squares")).collect()}
+    of = lambda key: actual.get(key, (0.0, 0.0))
+    error = sum(abs(x - of(key)[0]) for key, x in got.items())
+    plain = sum(abs(of((m.replace(year=2018), r))[0] - of((m, r))[0]) for m, r in got)
+    assert error <= 0.75 * plain + 0.5 * sum(math.sqrt(of(key)[1]) for key in got)
