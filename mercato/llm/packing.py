@@ -3,7 +3,7 @@
 Only the histogram of piece lengths decides how sequences are filled, and it has one entry per
 length, whatever the number of documents. A configuration is a way to fill one sequence. The linear
 program over configurations is solved by multiplicative weights: a knapsack finds the most valuable
-configuration, the weight of the lengths it covers falls, and so on. Whole counts are taken from
+configurations, the weight of the lengths they cover falls, and so on. Whole counts are taken from
 that solution and best fit places the rest. Pieces then find their places by rank within their
 length.
 """
@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from mercato.llm.storage import read_table, stored
 
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CONVEX = 2.0
-RATE = 0.5  # how fast a length loses weight as it is covered
+NEARLY = 0.02  # fillings worth this share less than the best one are taken too
+RATE = 3.0  # how fast a length loses weight as it is covered
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPECIAL = "<|endoftext|>"  # one token, whose id follows those of the rank file
 
@@ -84,42 +84,64 @@ def tokenize(docs: DataFrame, tokenizer: str, capacity: int, end: int = 0, key:
     return docs.select(key, text).mapInArrow(cut, fields)
 
 
-def _fullest(value: np.ndarray, lengths: np.ndarray, capacity: int) -> Counter:
-    """The most valuable way to fill a sequence: an unbounded knapsack by dynamic programming."""
+def _valuable_fillings(value: np.ndarray, lengths: np.ndarray, capacity: int) -> set[tuple[int, ...]]:
+    """Ways to fill a sequence that are worth the most, or nearly so.
+
+    An unbounded knapsack by dynamic programming. Its table also gives the best filling that has a
+    piece of a given length, so one table prices a filling for every length.
+    """
     best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=int)
     for room in range(int(lengths[0]), capacity + 1):
         fits = np.searchsorted(lengths, room, side="right")
         worth = best[room - lengths[:fits]] + value[:fits]
         k = fits - 1 - int(worth[::-1].argmax())  # of equal ones the longest: short pieces fit later
         best[room], last[room] = worth[k], lengths[k]
-    chosen, room = Counter(), capacity
-    while last[room]:
-        chosen[int(last[room])] += 1
-        room -= int(last[room])
-    return chosen
+    worth, fillings = value + best[capacity - lengths], set()
+    for length in lengths[worth >= (1 - NEARLY) * worth.max()].tolist():
+        filling, room = [length], capacity - length
+        while last[room]:
+            filling.append(int(last[room]))
+            room -= filling[-1]
+        fillings.add(tuple(sorted(filling, reverse=True)))
+    return fillings
 
 
 def fill_sequences(histogram: dict[int, int], capacity: int,
-                   rounds: int = 200) -> list[tuple[int, list[int]]]:
-    """Ways to fill sequences that together use every piece: (number of sequences, lengths)."""
+                   rounds: int = 100) -> list[tuple[int, list[int]]]:
+    """Ways to fill sequences that together use every piece: (number of sequences, lengths).
+
+    The linear program asks for the fewest sequences, in fractions, that cover all pieces. In every
+    round the fillings that are worth most get an equal share of the sequences, and lengths lose
+    worth as they are covered. The average of all rounds is rounded once; best fit places what is
+    left over.
+    """
     left = {length: n for length, n in histogram.items() if n and length < capacity}
     plans = [(histogram[capacity], [capacity])] if histogram.get(capacity) else []
     if not left:
         return plans
     lengths = np.array(sorted(left))
-    demand = np.array([left[x] for x in lengths], dtype=float)
-    share = int(lengths @ demand / capacity / rounds)
-    # Long pieces have fewer ways to fill a sequence, so they are worth more than their length.
-    price, weight = (lengths / capacity) ** CONVEX, np.ones(len(lengths))
-    for _ in range(rounds if share else 0):
-        chosen = _fullest(price * weight, lengths, capacity)
-        count = min(share, *(left[x] // n for x, n in chosen.items()))
+    place = {x: k for k, x in enumerate(lengths.tolist())}
+    demand = np.array([left[x] for x in place], dtype=float)
+    tokens = lengths * demand
+    covered, average = np.zeros(len(lengths)), Counter()
+    for _ in range(rounds):
+        price = lengths / capacity * np.exp(-RATE * (covered - np.average(covered, weights=tokens)))
+        fillings = sorted(_valuable_fillings(price, lengths, capacity))
+        # How many of each there could be; rare lengths get no more than their part.
+        most = np.array([min(left[x] / n for x, n in Counter(f).items()) for f in fillings])
+        for filling, share in zip(fillings, most / most.sum() * tokens.sum() / capacity / rounds):
+            average[filling] += share
+            for x in filling:
+                covered[place[x]] += share / demand[place[x]]
+    # Sequences that can't be filled whole need more of them than the tokens alone say.
+    filled = np.average(covered, weights=tokens)
+    for filling, share in average.most_common():
+        pieces = Counter(filling)
+        count = min(round(share / filled), *(left[x] // n for x, n in pieces.items()))
         if count:
-            plans.append((count, sorted(chosen.elements(), reverse=True)))
-        for x, n in chosen.items():
-            left[x] -= count * n
-            k = np.searchsorted(lengths, x)
-            weight[k] *= np.exp(-RATE * max(count, 1) * n / demand[k])
+            plans.append((count, list(filling)))
+            for x, n in pieces.items():
+                left[x] -= count * n
     return plans + _best_fit(left, capacity)
 
 
@@ -195,10 +217,11 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
 
 
 def sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
-    """The packed training sequences: sequence_id, ids, doc_ids (one per piece, in order)."""
-    pieces = stored(tokenize(docs, tokenizer, capacity, with_ids=True))
-    places = place_pieces(pieces.drop("ids"), capacity)
-    full = pieces.select("doc_id", "piece", "ids").join(places, ["doc_id", "piece"])
+    """The packed training sequences: sequence_id, ids, doc_ids (one per piece, in order).
+
+    Repeated rows and rows with a NULL doc_id are placed like any other.
+    """
+    full = place_pieces(stored(tokenize(docs, tokenizer, capacity, with_ids=True)), capacity)
     return (full.groupBy("sequence_id")
             .agg(F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("x"))
             .select("sequence_id", F.flatten("x.ids").alias("ids"), F.col("x.doc_id").alias("doc_ids")))
