@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercato.operators.cleaning import clean_locations, dedupe_keep_first, fold_city_names
 from mercato.plans import categories as C
 from mercato.plans import forecast, insights
+from mercato.plans import cube
 from mercato.plans import deliveries as D
 from mercato.plans import models as M
 from mercato.plans import people as B
@@ -281,6 +282,13 @@ def review_score_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return M.score_review_score(model, t)
 
 
+def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales totals at every level of place, category and month, stored as one table."""
+    store = output_store(spark, raw_dir)
+    store.write("sales_cube", cube.sales_cube(stored_tables(spark, raw_dir)))
+    return store.read("sales_cube")
+
+
 FORECAST_START = date(2019, 1, 1)
 
 
