@@ -19,6 +19,7 @@ from mercato.plans import deliveries as D
 from mercato.plans import models as M
 from mercato.plans import people as B
 from mercato.plans import products as P
+from mercato.plans import recovery
 from mercato.plans import reports as R
 from mercato.plans import views as V
 from mercato.plans.catalog import register_dashboard_views, snapshot, view_row_counts
@@ -289,6 +290,18 @@ def sales_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store.read("sales_cube")
 
 
+def recover_missing_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A zip prefix from their city for customers and sellers whose own is unknown; the customers and
+    sellers tables with these prefixes are published beside the other outputs."""
+    t, raw, store = stored_tables(spark, raw_dir), _inputs(spark, raw_dir), output_store(spark, raw_dir)
+    store.write("recovered_prefixes", recovery.recovered_prefixes(t, raw, "customer").unionByName(
+        recovery.recovered_prefixes(t, raw, "seller")))
+    found = store.read("recovered_prefixes")
+    for party in ("customer", "seller"):
+        store.write(f"{party}s", recovery.with_recovered(t, found, party))
+    return found
+
+
 FORECAST_START = date(2019, 1, 1)
 
 
