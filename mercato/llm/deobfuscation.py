@@ -25,7 +25,9 @@ TRAILING = {"!": -0.1, "*": -0.1, "|": -0.1, "+": -0.5, "$": -5.0, "€": -5.0,
 _DISGUISE = np.array([chr(b) in STANDS_FOR for b in range(256)])
 _LETTER = np.array([b > 127 or chr(b).isalpha() for b in range(256)])
 _SINGLE = re.compile(r"(?<!\S)\S(?:[ .\-_]\S){2,}(?!\S)")
-_TOKEN = re.compile(r"[^\s.,;:?\"'()\[\]<>=/\\&#%-]+")
+_BETWEEN = re.compile(r"[\s.,;:?\"'()\[\]<>=/\\&#%-]|$")
+#: What every disguised token has: a digit or sign that stands for a letter, or a letter three times.
+_HINT = re.compile(rf"[{re.escape(''.join(STANDS_FOR))}]|([^\W\d_])\1\1")
 
 
 class CharacterModel:
@@ -131,8 +133,7 @@ def restore(text: str, model: CharacterModel, known: dict[str, str] | None = Non
         letters = re.sub(r"[ .\-_]", "", m[0])
         return read(letters, True) if len(set(letters)) > 1 and any(map(str.isalpha, letters)) else m[0]
 
-    def token(m: re.Match) -> str:
-        written = m[0]
+    def token(written: str) -> str:
         if len(set(written)) == 1 or not any(map(str.isalpha, written)):
             return written  # one letter over and over isn't a word
         core = written.rstrip("".join(TRAILING))
@@ -143,4 +144,14 @@ def restore(text: str, model: CharacterModel, known: dict[str, str] | None = Non
         whole = read(written)
         return plain + written[len(core):] if whole == plain.lower() else whole
 
-    return _TOKEN.sub(token, _SINGLE.sub(spaced, text))
+    text, parts, done = _SINGLE.sub(spaced, text), [], 0
+    for hint in _HINT.finditer(text):
+        start = hint.start()
+        if start < done:
+            continue  # in a token that was read already
+        while start > done and not _BETWEEN.match(text[start - 1]):
+            start -= 1
+        end = _BETWEEN.search(text, hint.end()).start()
+        parts += [text[done:start], token(text[start:end])]
+        done = end
+    return "".join(parts) + text[done:]

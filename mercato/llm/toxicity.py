@@ -1,6 +1,6 @@
 """Score texts for toxicity after undoing disguises.
 
-A logistic model over words and word beginnings is fitted to a bounded sample of labelled texts.
+A logistic model over words and word beginnings is fitted to all labelled texts.
 Every text is then restored, its words are looked up in the model, and the score is computed.
 """
 
@@ -11,6 +11,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from mercato.llm.tokens import WORD_CHARACTERS, Lookup, slices, texts_of, word_h
 
 HEADS = (4, 5, 6, 7, 8)
 LEVELS = (1, 2, 3)  # a word or beginning found so many times or more
+TEXT = np.uint64((1 << 16) - 1)  # bits that hashes leave free for the number of a text
 
 
 @dataclass
@@ -50,7 +53,7 @@ def _hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     both = np.concatenate([words, *heads])
     used = both != 0  # shorter words have no such beginning
-    return both[used], np.tile(text, 1 + len(HEADS))[used]
+    return both[used] & ~TEXT, np.tile(text, 1 + len(HEADS))[used]
 
 
 def _found(texts: list[bytes], table: Lookup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,33 +64,23 @@ def _found(texts: list[bytes], table: Lookup) -> tuple[np.ndarray, np.ndarray, n
     return pairs // max(1, len(table.keys)), pairs % max(1, len(table.keys)), n
 
 
-def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> tuple[np.ndarray, float]:
-    """Logistic regression by Newton's method; the intercept isn't shrunk."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
-    shrink = np.full(len(w), ridge)
-    shrink[-1] = 1e-3
-    for _ in range(15):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + np.diag(shrink),
-                               x.T @ (y - p) - shrink * w)
-        w += step
-        if np.abs(step).max() < 1e-4:
-            break
-    return w[:-1], float(w[-1])
+def _fit(marks: DataFrame, n: int, n_features: int, ridge: float = 1.0) -> tuple[np.ndarray, float]:
+    """Logistic regression of `toxic` on the numbers in `found`; the intercept isn't shrunk."""
+    names = CountVectorizerModel.from_vocabulary([str(i) for i in range(n_features)], "found", "features")
+    model = LogisticRegression(labelCol="toxic", regParam=ridge / n, standardization=False).fit(
+        names.transform(marks))
+    return model.coefficients.toArray(), model.intercept
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000,
-                 n_features: int = 400) -> ToxicityModel:
-    """Fit on at most `sample` labelled texts, chosen by a hash of their key.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, n_features: int = 400) -> ToxicityModel:
+    """Fit on all labelled texts, and on the `n_features` features that tell most.
 
     `labels` has doc_id and toxic (0 or 1). Without labelled texts the model scores every text 0.5.
     """
     spark = docs.sparkSession
-    chosen = (labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic")
-              .orderBy(F.xxhash64("doc_id"), "toxic").limit(sample))
-    # At most `sample` rows, so it is small enough to broadcast.
-    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    known_labels = labels.where("toxic IS NOT NULL").select("doc_id", F.col("toxic").cast("int"))
+    # Labels may be too many to broadcast. The texts move once, then every step reads them from files.
+    texts = stored(docs.select("doc_id", "text").join(known_labels.hint("merge"), "doc_id")
                    .select("text", "toxic"))
     common = (texts.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
               .where(F.length("word").between(1, 30)).groupBy("word").agg(F.count("*").alias("n"))
@@ -95,40 +88,41 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000,
     characters = CharacterModel({r.word: r.n for r in common})
     shared = spark.sparkContext.broadcast(characters)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, str] = {}
-        for batch in slices(batches, 0):
-            toxic = batch.column(1).to_numpy(zero_copy_only=False)
-            hashes, text = _hashes(_restored(texts_of(batch.column(0)), shared.value, known))
-            order = np.lexsort((text, hashes))
-            hashes, text = hashes[order], text[order]
-            new = np.flatnonzero(np.r_[True, (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])]
-                                 [:len(hashes)])
-            times = np.diff(np.r_[new, len(hashes)])
-            for level in LEVELS:
-                own = new[times >= level]
-                starts = np.flatnonzero(np.r_[True, hashes[own][1:] != hashes[own][:-1]][:len(own)])
-                if not len(starts):
-                    continue
-                bad = np.add.reduceat(toxic[text[own]].astype(np.int64), starts)
-                n = np.diff(np.r_[starts, len(own)])
-                keep = bad > 0  # what no toxic text has can't speak for toxicity
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[own][starts][keep].view(np.int64)),
-                     pa.array(np.full(keep.sum(), level, dtype=np.int32)), pa.array(bad[keep]),
-                     pa.array(n[keep])], names=["feature", "level", "bad", "n"])
-
     size = texts.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
     if not size.n or not size.bad or size.bad == size.n:
         share = (size.bad / size.n) if size.n else 0.5
         edge = float(np.clip(np.log((share + 1e-3) / (1 - share + 1e-3)), -5, 5))
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, len(LEVELS))), edge, characters)
+
+    counts = [f"{kind}{level}" for level in LEVELS for kind in ("n", "bad")]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, str] = {}
+        for whole in slices(batches, 0):
+            for at in range(0, whole.num_rows, int(TEXT) + 1):
+                batch = whole.slice(at, int(TEXT) + 1)
+                toxic = batch.column(1).to_numpy() == 1
+                hashes, text = _hashes(_restored(texts_of(batch.column(0)), shared.value, known))
+                pairs, times = np.unique(hashes | text.astype(np.uint64), return_counts=True)
+                if not len(pairs):
+                    continue
+                features, bad = pairs & ~TEXT, toxic[(pairs & TEXT).astype(np.int64)]
+                starts = np.flatnonzero(np.r_[True, features[1:] != features[:-1]])
+                sums = [np.add.reduceat(x, starts, dtype=np.int64)
+                        for level in LEVELS for x in (times >= level, (times >= level) & bad)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(features[starts].view(np.int64)), *map(pa.array, sums)],
+                    names=["feature", *counts])
+
     # Features whose presence says most about the label: by the correlation of the two.
     expected = F.col("n") * (size.bad / size.n)
     worth = (F.col("bad") - expected) / F.sqrt(expected * (1 - F.col("n") / (size.n + 1)) + 1)
-    best = (texts.mapInArrow(count, "feature long, level int, bad long, n long")
-            .groupBy("feature", "level")
-            .agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
+    levels = F.array(*(F.struct(F.lit(level).alias("level"), F.col(f"n{level}").alias("n"),
+                                F.col(f"bad{level}").alias("bad")) for level in LEVELS))
+    best = (texts.mapInArrow(count, ", ".join(f"{c} long" for c in ["feature", *counts]))
+            .groupBy("feature").agg(*(F.sum(c).alias(c) for c in counts))
+            .select("feature", F.inline(levels))
+            .where("bad > 0")  # what no toxic text has can't speak for toxicity
             .orderBy(F.desc(worth), "feature", "level").limit(n_features).collect())
     features = np.unique(np.array([r.feature for r in best], dtype=np.int64).view(np.uint64))
     place = {int(h): i for i, h in enumerate(features.view(np.int64))}
@@ -142,15 +136,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000,
             text, entry, n = _found(_restored(texts_of(batch.column(0)), shared.value, known), table)
             own = [[] for _ in range(batch.num_rows)]
             for i, f, times in zip(text, entry, n, strict=True):
-                own[i] += [c for c in column[f, :times].tolist() if c >= 0]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(own, pa.list_(pa.int32()))],
+                own[i] += [str(c) for c in column[f, :times].tolist() if c >= 0]
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(own, pa.list_(pa.string()))],
                                              names=["toxic", "found"])
 
-    rows = texts.mapInArrow(marks, "toxic int, found array<int>").collect()
-    x = np.zeros((len(rows), len(best)))
-    for i, r in enumerate(rows):
-        x[i, r.found] = 1
-    weights, intercept = _fit(x, np.array([r.toxic for r in rows], dtype=float))
+    weights, intercept = _fit(stored(texts.mapInArrow(marks, "toxic int, found array<string>")),
+                              size.n, len(best))
     by_level = np.where(column >= 0, weights[column], 0).cumsum(axis=1)
     return ToxicityModel(features, by_level, intercept, characters)
 

@@ -8,6 +8,8 @@ from textwrap import fill
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from mercato.llm.chat_format import training_chats
 from mercato.llm.context_tree import (Root, byte_grams, fit_context_tree, score_texts,
@@ -187,6 +189,18 @@ def test_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(rows, tests).collect()} == {(0, 7), (1, 7)}
 
 
+def test_toxicity_is_learnt_from_every_labelled_text(spark):
+    # Made-up texts. The toxic ones have the highest hashes of 12,500 keys.
+    rows = spark.range(12_500).select(F.col("id").alias("doc_id"), F.percent_rank().over(
+        Window.orderBy(F.xxhash64("id"))).alias("place"))
+    rows = rows.select("doc_id", F.expr("IF(place > 0.97, 'what a vile idiot', 'what a fine day')")
+                       .alias("text"), F.expr("IF(place > 0.97, 1, 0)").alias("toxic"))
+    model = fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    new = spark.createDataFrame([(1, "a vile idiot"), (2, "a fine day")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in score_toxicity(new, model).collect()}
+    assert score[1] > 0.7 and score[2] < 0.1
+
+
 def test_disguised_words_count_as_toxic(spark):
     # Deliberately disguised insults, made up for the test.
     clean = [(i, f"the plain text number {i} is fine", 0) for i in range(400)]
