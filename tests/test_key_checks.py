@@ -1,4 +1,4 @@
-from mercato.plans.loader import classify
+from mercato.plans.loader import SEVERAL, classify
 from mercato.tables import SPECS
 
 
@@ -8,3 +8,13 @@ def test_key_columns_are_moved_once(spark):
     rows = spark.createDataFrame([], spec.schema)
     plan = classify(spec, rows, {}, all_versions=False)._jdf.queryExecution().analyzed().toString()
     assert "min(struct(" in plan and f"min(struct({spec.primary_key[0]}," not in plan
+
+
+def test_only_rows_of_repeated_keys_are_brought_together(spark):
+    spec = SPECS["product_category_name_translation"]
+    rows = spark.createDataFrame([("a", "x"), ("b", "y"), ("b", "y"), ("c", "z"), ("c", None), ("d", None),
+                                  (None, "n")], spec.schema)
+    out = classify(spec, rows, {}, all_versions=False)
+    assert {r[0]: (r["_copies"], r["_reason"]) for r in out.collect()} == {
+        "a": (1, None), "b": (2, None), "c": (2, SEVERAL), "d": (1, None), None: (1, "primary_key")}
+    assert "LeftAnti" in out._jdf.queryExecution().optimizedPlan().toString()
