@@ -1,7 +1,8 @@
 import pytest
 
 from mercato.operators.joins import flag_matches
-from mercato.plans.loader import SEVERAL, classify
+from mercato.plans.loader import SEVERAL, classify, stored_tables
+from mercato.plans.products import nearest_seller_alternatives
 from mercato.tables import SPECS
 
 
@@ -31,3 +32,8 @@ def test_children_of_many_parents(spark, most):
     out = flag_matches(child, parent, ["p"], ["k"], "known", most, parent_rows=3, values=child)
     assert {r.id: r.known for r in out.collect()} == {
         1: True, 2: False, 3: False, 4: True, 5: False, 6: True}
+
+
+def test_distances_are_worked_out_once(spark, small_dir):
+    plan = nearest_seller_alternatives(stored_tables(spark, small_dir))._jdf.queryExecution()
+    assert "customer_zip_code_prefix" not in plan.optimizedPlan().toString()
