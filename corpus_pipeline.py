@@ -13,15 +13,15 @@ from mercato.llm.ngram_join import similar_groups
 from mercato.llm.packing import pack, tokenizer_file
 from mercato.llm.secret_scan import redact, scan_versions
 from mercato.llm.storage import read_table, shared_folder, stored
-from mercato.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from mercato.llm.toxicity import fit_toxicity, score_toxicity
 
 TOXIC = 0.7
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents with a toxicity score of TOXIC or more."""
-    labels = read_table(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_toxicity(docs, fit_toxicity(docs, labels)).where(F.col("score") < TOXIC).drop("score")
+    """Leave out documents with a toxicity score of TOXIC or more, by a model of all labels."""
+    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    return score_toxicity(docs, model).where(F.col("score") < TOXIC).drop("score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
