@@ -1,6 +1,9 @@
 import gzip
 
-from mercato.sources.csv import NULL_TOKENS, read_csv, read_csv_table, write_csv
+import pytest
+
+from mercato.sources.csv import (NULL_TOKENS, read_csv, read_csv_file, read_csv_table,
+                                 scan_csv_folder, write_csv)
 from mercato.tables import SPECS
 
 
@@ -41,3 +44,26 @@ def test_write_keeps_white_space(spark, tmp_path):
     write_csv(df, str(tmp_path / "out"))
     back = sorted(tuple(r) for r in read_csv(spark, str(tmp_path / "out")).collect())
     assert back == [("1", "  a b  "), ("2", None)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_one_file_is_described_in_parts(spark, tmp_path, end):
+    # Invented texts with line breaks, quotes and delimiters, some longer than a part of the file.
+    texts = ["plain", '"one, ""two""\nthree\n\n"', '5" pipe', '"a\r\nb"', "", '"' + "x,\n" * 1100 + '"']
+    body = end.join(["k,text,n"] + [f"{i},{texts[i % 6]},{i if i % 2 else ''}" for i in range(60)])
+    (tmp_path / "t.csv").write_bytes((body + end).encode())
+    (tmp_path / "plain.csv").write_bytes(end.join(["a,b"] + [f"{i},x" for i in range(2000)]).encode())
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "3000")
+    try:
+        assert read_csv_file(spark, str(tmp_path / "t.csv")).rdd.getNumPartitions() > 3
+        assert read_csv_file(spark, str(tmp_path / "plain.csv")).rdd.getNumPartitions() > 3
+        found = scan_csv_folder(spark, str(tmp_path))
+        rows = [tuple(r) for r in found.collect()]
+    finally:
+        spark.conf.set(size, before)
+    assert sorted(rows) == [
+        ("plain.csv", "a", 1, 2000, 2000, "int"), ("plain.csv", "b", 2, 2000, 2000, "string"),
+        ("t.csv", "k", 1, 60, 60, "int"), ("t.csv", "n", 3, 60, 30, "int"),
+        ("t.csv", "text", 2, 60, 50, "string")]
