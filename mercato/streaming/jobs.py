@@ -75,11 +75,12 @@ def ingest_orders_stream(orders: DataFrame, customers: DataFrame, store: TableSt
     row once; rows whose customer id is NULL or unknown go to
     ``market_orders_echecs`` once each."""
     distinct = orders.dropDuplicates()
-    known = customers.select("customer_id").distinct()
+    # Every micro-batch looks customers up, so their ids are gathered once.
+    known = customers.select("customer_id").distinct().withColumn("__known", F.lit(True)).persist()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch.persist()  # used twice; without this its stateful plan would run twice
-        flagged = batch.join(known.withColumn("__known", F.lit(True)), "customer_id", "left")
+        flagged = batch.join(known, "customer_id", "left")
         cols = batch.columns
         append_batch(store, "market_orders",
                      flagged.where(F.col("__known").isNotNull()).select(*cols), batch_id,
@@ -88,8 +89,11 @@ def ingest_orders_stream(orders: DataFrame, customers: DataFrame, store: TableSt
                      flagged.where(F.col("__known").isNull()).select(*cols), batch_id, checkpoint)
         batch.unpersist()
 
-    run_available(distinct.writeStream.foreachBatch(apply)
-                  .option("checkpointLocation", checkpoint))
+    try:
+        run_available(distinct.writeStream.foreachBatch(apply)
+                      .option("checkpointLocation", checkpoint))
+    finally:
+        known.unpersist()
 
 
 # ---------------------------------------------------------- order summary ---

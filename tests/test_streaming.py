@@ -1,8 +1,13 @@
 from datetime import datetime as dt
 
+import pytest
+from golden import raw_tables
+
+from mercato.plans.loader import store_for, stored_tables
 from mercato.store import TableStore
 from mercato.streaming import jobs as S
 from mercato.streaming.sinks import file_stream
+from mercato.tables import MARKETPLACE
 
 SCHEMA = ("review_id string, order_id string, review_score smallint, review_comment_title string, "
           "review_comment_message string, review_creation_date timestamp_ntz, "
@@ -41,3 +46,17 @@ def test_keyed_result_compaction_keeps_latest_values(spark, tmp_path):
     kr.apply(spark.createDataFrame([(2, "zzz")], "k int, v string"), 2)  # a replayed batch
     assert sorted(tuple(r) for r in kr.read().collect()) == [(1, "c"), (2, "d")]
     assert store.commits("r")[2].op == "replace"
+
+
+@pytest.mark.parametrize("name, loaded", [
+    ("customers", {"brazil_states", "geolocation", "customers"}),
+    ("market_orders", {"brazil_states", "geolocation", "customers", "market_orders"})])
+def test_only_the_tables_a_stream_looks_up_are_loaded(spark, tmp_path, name, loaded):
+    for table, rows in raw_tables(spark).items():
+        rows.write.parquet(str(tmp_path / f"{table}.parquet"))
+    some = stored_tables(spark, str(tmp_path), names=[name])
+    store, _ = store_for(spark, str(tmp_path))
+    assert set(some) == loaded == {s.name for s in MARKETPLACE if store.exists(s.name)}
+    every = stored_tables(spark, str(tmp_path))  # completes the same load
+    assert set(every) == {s.name for s in MARKETPLACE}
+    assert sorted(some[name].collect()) == sorted(every[name].collect())
