@@ -133,13 +133,17 @@ def daily_regional_revenue_stream(items: DataFrame, t: dict, store: TableStore,
                  .join(places, "customer_zip_code_prefix", "left"))
     orders = (V.live_orders(t).select("order_id", "customer_id",
                                       F.to_date("order_purchase_timestamp").alias("purchase_date"))
-              .join(customers, "customer_id", "left").select("order_id", "purchase_date", "region"))
+              .join(customers, "customer_id", "left").select("order_id", "purchase_date", "region")
+              .persist())  # every micro-batch looks orders up
     daily = (items.dropDuplicates().join(orders, "order_id", "inner")
              .groupBy("purchase_date", "region")
              .agg(F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("revenue")))
     result = KeyedResult(store, "daily_regional_revenue", ["purchase_date", "region"], checkpoint)
-    run_available(daily.writeStream.outputMode("update").foreachBatch(result.apply)
-                  .option("checkpointLocation", checkpoint))
+    try:
+        run_available(daily.writeStream.outputMode("update").foreachBatch(result.apply)
+                      .option("checkpointLocation", checkpoint))
+    finally:
+        orders.unpersist()
 
 
 def read_daily_regional_revenue(store: TableStore) -> DataFrame:
